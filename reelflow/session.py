@@ -83,3 +83,10 @@ def local_fs_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_fs_path(path), exist_ok=True)
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of ``job`` under the shared folder."""
+    import time
+    import uuid
+    return scratch_path(spark, "reelflow-runs", job, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
