@@ -90,3 +90,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     import time
     import uuid
     return scratch_path(spark, "reelflow-runs", job, f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
