@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.functions.eventjson import decode_fields, is_json_object, message_keys
+from reelflow.functions.eventjson import with_decoded
 from reelflow.functions.timefmt import epoch_seconds, normalize_epoch_seconds
+from reelflow.operators.partitioning import spread
 from reelflow.operators.ranking import number_rows
 
 MESSAGE_KEY = ["topic", "partition", "msg_offset"]
@@ -27,18 +28,21 @@ MAX_EPOCH_SECONDS = 10 ** 11
 FEEDBACK_WEIGHTS: Mapping[str, int] = {"click": 4, "watch": 5}
 
 
+FIELDS = ["user_id", "movie_id", "event_type", "timestamp"]
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """Raw messages -> ``topic, partition, msg_offset`` and the four typed fields."""
-    return messages.select(*MESSAGE_KEY, *decode_fields(F.col("value")))
+    return with_decoded(spread(messages.select(*MESSAGE_KEY, "value"))).select(*MESSAGE_KEY, *FIELDS)
 
 
 def rejection_reason() -> Column:
     """The first event-log rule a decoded message breaks, or NULL.
 
-    Expects the columns of ``decode_events`` plus ``value``.
+    Expects the columns added by ``with_decoded``.
     """
     ts = F.col("timestamp")
-    return (F.when(~is_json_object(F.col("value")), F.lit("malformed"))
+    return (F.when(~F.col("json_object"), F.lit("malformed"))
             .when(F.col("user_id").isNull(), F.lit("null_user_id"))
             .when(F.col("movie_id").isNull(), F.lit("null_movie_id"))
             .when(F.col("event_type").isNull(), F.lit("null_event_type"))
@@ -52,8 +56,8 @@ def checked_events(messages: DataFrame) -> DataFrame:
 
     Keeps ``broker_ts`` so that callers can order or stamp events.
     """
-    decoded = messages.select(*MESSAGE_KEY, "broker_ts", "value", *decode_fields(F.col("value")))
-    return decoded.withColumn("reason", rejection_reason()).drop("value")
+    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    return decoded.withColumn("reason", rejection_reason()).drop("value", "json_keys", "json_object")
 
 
 def check_event_rows(messages: DataFrame) -> DataFrame:
@@ -121,17 +125,17 @@ def admit_events(messages: DataFrame) -> DataFrame:
     (a null value passes).  Admitted events take the receive time
     (``broker_ts``) in whole seconds as their timestamp.
     """
-    keys = message_keys(F.col("value"))
-    reason = (F.when(~is_json_object(F.col("value")), F.lit("not_json"))
+    keys = F.col("json_keys")
+    reason = (F.when(~F.col("json_object"), F.lit("not_json"))
               .when(~F.array_contains(keys, "user_id"), F.lit("no_user_id"))
               .when(~F.array_contains(keys, "movie_id"), F.lit("no_movie_id")))
-    user_id, movie_id, event_type, _ = decode_fields(F.col("value"))
     ok = F.col("reason").isNull()
-    return (messages.withColumn("reason", reason)
+    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    return (decoded.withColumn("reason", reason)
             .select(*MESSAGE_KEY, ok.alias("admitted"), "reason",
-                    F.when(ok, user_id).alias("user_id"),
-                    F.when(ok, movie_id).alias("movie_id"),
-                    F.when(ok, event_type).alias("event_type"),
+                    F.when(ok, F.col("user_id")).alias("user_id"),
+                    F.when(ok, F.col("movie_id")).alias("movie_id"),
+                    F.when(ok, F.col("event_type")).alias("event_type"),
                     F.when(ok, epoch_seconds(F.col("broker_ts"))).alias("timestamp")))
 
 

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.functions.eventjson import decode_fields
+from reelflow.functions.eventjson import with_decoded
 from reelflow.functions.timefmt import as_timestamp, clock_text
 from reelflow.operators.events import (FEEDBACK_WEIGHTS, MESSAGE_KEY, feedback_rating, message_id, rejection_reason,
                                        to_event_log)
+from reelflow.operators.partitioning import spread
 from reelflow.operators.ranking import top_k
 from reelflow.streaming.sink import BatchSink, run_available
 
@@ -47,8 +48,8 @@ REJECT_ROWS = T.StructType([
 
 def checked(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields and the first failed rule (``reason``)."""
-    return (messages.select(*MESSAGE_KEY, "broker_ts", "value", *decode_fields(F.col("value")))
-            .withColumn("reason", rejection_reason()))
+    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    return decoded.withColumn("reason", rejection_reason()).drop("json_keys", "json_object")
 
 
 def accepted(messages: DataFrame) -> DataFrame:
