@@ -53,10 +53,16 @@ def checked(messages: DataFrame) -> DataFrame:
 
 
 def accepted(messages: DataFrame) -> DataFrame:
-    """Messages the event log accepts, with ``event_timestamp``."""
-    return (checked(messages).where(F.col("reason").isNull())
-            .withColumn("event_timestamp", F.timestamp_seconds("timestamp"))
-            .drop("value", "reason"))
+    """Messages the event log accepts, with ``event_timestamp``.
+
+    Accepted rows are kept with a zero-or-one-row ``explode`` rather than a
+    filter on ``reason``: a filter would be pushed below the decoding
+    projection and repeat the JSON parsers once per field.
+    """
+    rows = checked(messages)
+    keep = [c for c in rows.columns if c not in ("value", "reason")]
+    kept = rows.select(F.explode(F.when(F.col("reason").isNull(), F.array(F.struct(*keep)))).alias("_e"))
+    return kept.select("_e.*").withColumn("event_timestamp", F.timestamp_seconds("timestamp"))
 
 
 def _split_and_write(sink: BatchSink, batch: DataFrame, batch_id: int, table: str, rows) -> None:
