@@ -63,6 +63,10 @@ class BatchSink:
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        # Release the checkpoint before anyone restarts from it.
+        query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
