@@ -41,12 +41,21 @@ def export_csv(df: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
+# Stands in for a quoted empty field while reading, so that it is not taken
+# for NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read exported CSV back, every field as text (an empty field is NULL)."""
+    """Read exported CSV back, every field as text.
+
+    An empty field is NULL; a quoted empty field (``""``) is the empty string.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("nullValue", "").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    raw = (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
+           .option("multiLine", "true").option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
