@@ -41,6 +41,11 @@ def movie_view(films: DataFrame) -> DataFrame:
                         "release_date", "rating_avg")
 
 
+def user_view(accounts: DataFrame) -> DataFrame:
+    """Accounts as the API returns them: every stored column, no credentials."""
+    return accounts.select(*ACCOUNT_COLUMNS)
+
+
 def lookup_films(films: DataFrame, requested_ids: DataFrame, id_col: str = "movie_id") -> DataFrame:
     """Catalog rows of every requested film id, each film once."""
     keys = requested_ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())

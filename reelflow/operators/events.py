@@ -111,6 +111,12 @@ def assign_rating_ids(events: DataFrame, ratings: DataFrame,
     return number_rows(feedback, ["event_id"], "rating_id", start=first).select("event_id", "rating_id")
 
 
+def combined_ratings(imported: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The bag union of imported and streamed ratings (repeats kept)."""
+    cols = ["id", "user_id", "movie_id", "rating", "timestamp"]
+    return imported.select(*cols).unionByName(streamed.select(*cols))
+
+
 def training_ratings(ratings: DataFrame) -> DataFrame:
     """Usable rating rows (ids and stars present), times in epoch seconds."""
     usable = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())

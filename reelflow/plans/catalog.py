@@ -14,6 +14,11 @@ def movie_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.movie_view(read_table(spark, data_dir, "films"))
 
 
+def user_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account as the API renders it."""
+    return C.user_view(read_table(spark, data_dir, "accounts"))
+
+
 def lookup_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows of every film some web request asked for."""
     return C.lookup_films(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "account_actions"))
