@@ -126,5 +126,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema."""
+    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema.
+
+    The service keeps and reports every time in UTC, so the session's time
+    zone is set to UTC for the jobs that read its tables.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
