@@ -80,6 +80,15 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(out)
 
 
+def complete_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's recommendation list completed with the catalog's API rows."""
+    recs = R.recommend_with_fallback(read_table(spark, data_dir, "accounts"),
+                                     read_table(spark, data_dir, "user_factors"),
+                                     read_table(spark, data_dir, "movie_factors"),
+                                     read_table(spark, data_dir, "films"))
+    return R.complete_recommendations(recs, read_table(spark, data_dir, "films"))
+
+
 def _as_kind_rows(user_vecs: DataFrame, movie_vecs: DataFrame) -> DataFrame:
     return (user_vecs.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "embedding")
             .unionByName(movie_vecs.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "embedding")))

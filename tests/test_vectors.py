@@ -140,3 +140,20 @@ def test_fallback_lists_are_distinct_and_reproducible(spark, sf_medium):
     assert {r.account_id for r in vec} <= linked
     assert {r.account_id for r in fb}.isdisjoint(linked)
     assert len({r.account_id for r in fb} | linked) == accounts.count()
+
+
+def test_completed_lists_keep_departed_films(spark):
+    # Made-up recommendation rows: film 2 has left the catalog.
+    recs = spark.createDataFrame(
+        [(1, 1, 1, "One", "Drama", None, 0.5, "vector"), (1, 2, 2, "Two", "War", "", 0.7, "vector")],
+        "account_id bigint, rank int, movie_id bigint, title string, genres string, poster_url string, "
+        "distance double, source string")
+    films = spark.createDataFrame([(1, "One (1990)", "Drama|War", "p1", "", "1990", 4.5)],
+                                  "id bigint, title string, genres string, poster_url string, overview string, "
+                                  "release_date string, rating_avg double")
+    rows = {r.movie_id: r for r in R.complete_recommendations(recs, films).collect()}
+    assert (rows[1].title, rows[1].poster_url, rows[1].overview, rows[1].rating_avg) == (
+        "One (1990)", "p1", "No overview available.", 4.5)
+    assert (rows[2].title, rows[2].release_date, rows[2].rating_avg, rows[2].overview) == (
+        "Two", None, 0.0, "No overview available.")
+    assert rows[2].poster_url.endswith("q6y0Go1tsGEsmtFryDOJo3dEmqu.jpg")
