@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from reelflow.operators.catalog import ACCOUNT_COLUMNS, FILM_COLUMNS, FILM_TEXT_FIELDS, clean_movies, clean_users
 from reelflow.operators.ranking import number_rows, top_k
+from reelflow.session import ship_package
 
 CHUNK = 100_000
 # Sign-ups link to a random dataset user in 1..DATASET_USERS.
@@ -231,6 +232,7 @@ def _out_schema(fields: list[T.StructField]) -> T.StructType:
 def _apply_chunk(table: DataFrame, changes: DataFrame, value_fields: list[T.StructField], keys: list[str],
                  fold) -> tuple[DataFrame, DataFrame]:
     """Apply one chunk of cleaned changes; returns (new table, rejects)."""
+    ship_package(table.sparkSession)
     value_names = [f.name for f in value_fields]
     cols = ["id", *value_names]
     ids = changes.where(F.col("id").isNotNull()).select("id")
