@@ -3,15 +3,24 @@
 Edits apply one by one in ``seq`` order, each seeing the result of the
 earlier ones: an insert takes the next free id, an update or delete needs
 its id to exist at that moment, and account names and e-mails must stay
-unique.  These rules chain, so the rule application itself is sequential;
-everything around it is distributed:
+unique.
+
+Film edits reduce to joins and aggregates keyed by film id
+(``_film_changes_by_key``): whether a film exists at an edit, whether its
+title and genres are complete, and the last valid value of every field are
+all minima and ``max_by`` values per film, so a film with many edits costs
+partial aggregates, not one long task.  Only when a delete removes the
+largest id (so that later inserts reuse ids) are film edits applied in
+order.
+
+Account edits also interact through usernames and e-mails, so they are
+applied in order, but only over a bounded working set:
 
 1. The edit batch is cleaned and validated with column expressions
-   (``clean_movies`` / ``clean_users``).
+   (``clean_users``).
 2. Only the table rows an edit can touch are fetched: rows whose id an
-   edit names, and (for accounts) rows holding a username or e-mail an edit
-   names, plus the few largest ids that decide the next free id.  That
-   working set is bounded by the size of the edit batch, never the table.
+   edit names, rows holding a username or e-mail an edit names, and the few
+   largest ids that decide the next free id.
 3. The edits of a chunk (at most ``CHUNK`` edits) and their working set
    meet in one cogroup task that applies the rules in order.  Chunks run
    in ``seq`` order, each against the table produced by the previous one.
@@ -287,16 +296,115 @@ def _apply_in_chunks(table: DataFrame, cleaned: DataFrame, value_fields, keys, f
     return table, rejects
 
 
-def apply_film_changes(films: DataFrame, changes: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
-    """The films table after the edits, and the rejected edits (``seq, reason``)."""
+def _cleaned_film_changes(changes: DataFrame) -> DataFrame:
     cleaned = clean_movies(changes)
     deletes = changes.where(~F.col("op").isin("insert", "update")).select(
         "seq", "op", "set_fields", *[F.lit(None).cast("string").alias(f) for f in FILM_TEXT_FIELDS],
-        F.lit(None).cast("double").alias("rating_avg"), F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    cleaned = cleaned.unionByName(deletes).join(changes.select("seq", "id"), "seq")
-    schema = {f.name: f for f in films.schema.fields}
-    value_fields = [schema[c] for c in FILM_COLUMNS if c != "id"]
-    return _apply_in_chunks(films.select(*FILM_COLUMNS), cleaned, value_fields, [], _fold_films, chunk)
+        F.lit(None).cast("double").alias("rating_avg"), F.lit(True).alias("valid"),
+        F.lit(None).cast("string").alias("reason"))
+    return cleaned.unionByName(deletes).join(changes.select("seq", "id"), "seq")
+
+
+def _listed_col(field: str):
+    return F.coalesce(F.array_contains(F.col("set_fields"), field), F.lit(False))
+
+
+def apply_film_changes(films: DataFrame, changes: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
+    """The films table after the edits, and the rejected edits (``seq, reason``).
+
+    Film edits reduce to aggregates per film id (see ``_film_changes_by_key``);
+    only when a delete hits the largest id -- which makes later inserts
+    reuse ids -- are the edits applied one by one.
+    """
+    cleaned = _cleaned_film_changes(changes).persist()
+    top = films.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    risky = cleaned.where((F.col("op") == "delete") & (F.col("id") >= F.lit(top))).limit(1).count() > 0
+    if risky:
+        schema = {f.name: f for f in films.schema.fields}
+        value_fields = [schema[c] for c in FILM_COLUMNS if c != "id"]
+        return _apply_in_chunks(films.select(*FILM_COLUMNS), cleaned, value_fields, [], _fold_films, chunk)
+    return _film_changes_by_key(films.select(*FILM_COLUMNS), cleaned, top)
+
+
+def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
+    """Apply film edits with joins and aggregates keyed by film id.
+
+    Valid inserts take ``top + 1, top + 2, ...`` in ``seq`` order (exact while
+    no delete removes the largest id).  Per film:
+
+    * it exists from its creation (always, for a stored film; the insert's
+      ``seq`` for a new one) until its first delete after that;
+    * a stored film missing a title or genres rejects every update until one
+      supplies what is missing (inserted films always have both); from that
+      update on, every clean update is valid;
+    * each field ends with the value of the last valid update listing it,
+      else keeps its stored (or inserted) value.
+    """
+    inserts = number_rows(cleaned.where((F.col("op") == "insert") & F.col("valid")), ["seq"], "_n", start=top + 1)
+    insert_ids = inserts.select("seq", F.col("_n").alias("_new_id"))
+    edits = (cleaned.join(insert_ids, "seq", "left")
+             .withColumn("target", F.coalesce(F.col("_new_id"), F.col("id"))).drop("_new_id"))
+    base = films.select(F.col("id").alias("target"), F.lit(True).alias("_stored"),
+                        (F.col("title").isNotNull()).alias("_t0"), (F.col("genres").isNotNull()).alias("_g0"))
+    created = (edits.where(F.col("op") == "insert").where(F.col("target").isNotNull())
+               .select("target", F.col("seq").alias("_created")))
+    lives = (edits.where(F.col("target").isNotNull()).select("target").distinct()
+             .join(base, "target", "left").join(created, "target", "left"))
+    first_delete = (edits.where(F.col("op") == "delete").join(lives, "target")
+                    .where(F.col("_stored").isNotNull() | (F.col("seq") > F.col("_created")))
+                    .groupBy("target").agg(F.min("seq").alias("_deleted")))
+    lives = lives.join(first_delete, "target", "left")
+    alive = ((F.col("_stored").isNotNull() | (F.col("seq") > F.col("_created")))
+             & (F.col("_deleted").isNull() | (F.col("seq") < F.col("_deleted"))))
+    updates = edits.where(F.col("op") == "update").join(lives, "target", "left")
+    clean_live = updates.where(F.col("valid") & alive)
+    fixes = clean_live.groupBy("target").agg(
+        F.min(F.when(_listed_col("title"), F.col("seq"))).alias("_ft"),
+        F.min(F.when(_listed_col("genres"), F.col("seq"))).alias("_fg"),
+        F.min(F.when(_listed_col("title") & _listed_col("genres"), F.col("seq"))).alias("_fb"))
+    lives = lives.join(fixes, "target", "left")
+    t0 = F.coalesce(F.col("_t0"), F.lit(True))
+    g0 = F.coalesce(F.col("_g0"), F.lit(True))
+    fixed_from = (F.when(t0 & g0, F.lit(-1)).when(~t0 & g0, F.col("_ft"))
+                  .when(t0 & ~g0, F.col("_fg")).otherwise(F.col("_fb")))
+    lives = lives.withColumn("_from", fixed_from)
+    judged = updates.drop(*[c for c in lives.columns if c != "target"]).join(lives, "target", "left")
+    update_reason = (F.when(~F.col("valid"), F.col("reason"))
+                     .when(F.col("target").isNull() | ~alive, F.lit("unknown_id"))
+                     .when(F.col("_from").isNull() | (F.col("seq") < F.col("_from")),
+                           F.when(~t0 & ~_listed_col("title"), F.lit("title_required")).otherwise(F.lit("genres_required"))))
+    judged = judged.withColumn("_why", update_reason)
+    good = judged.where(F.col("_why").isNull())
+
+    delete_reason = F.when(F.col("_deleted").isNull() | (F.col("seq") != F.col("_deleted")), F.lit("unknown_id"))
+    deletes = edits.where(F.col("op") == "delete").join(lives.select("target", "_deleted"), "target", "left")
+    rejects = (edits.where((F.col("op") == "insert") & ~F.col("valid")).select("seq", "reason")
+               .unionByName(judged.where(F.col("_why").isNotNull()).select("seq", F.col("_why").alias("reason")))
+               .unionByName(deletes.withColumn("reason", delete_reason).where(F.col("reason").isNotNull())
+                            .select("seq", "reason"))
+               .unionByName(edits.where(~F.col("op").isin("insert", "update", "delete"))
+                            .select("seq", F.lit("unknown_op").alias("reason"))))
+
+    fields = FILM_TEXT_FIELDS + ["rating_avg"]
+    last = good.groupBy("target").agg(*[
+        F.max_by(F.struct(F.col(f).alias("v")), F.when(_listed_col(f), F.col("seq"))).alias(f"_u_{f}")
+        for f in fields])
+    new_rows = inserts.select(F.col("_n").alias("target"), *FILM_TEXT_FIELDS,
+                              F.when(_listed_col("rating_avg"), F.col("rating_avg")).otherwise(F.lit(0.0))
+                              .alias("rating_avg"))
+    stored = films.withColumnRenamed("id", "target").join(last.select("target"), "target", "left_semi")
+    patched = stored.unionByName(new_rows).join(last, "target", "left").select(
+        F.col("target").alias("id"),
+        *[F.when(F.col(f"_u_{f}").isNotNull(), F.col(f"_u_{f}.v")).otherwise(F.col(f)).alias(f) for f in fields])
+    inserted_only = new_rows.join(last.select("target"), "target", "left_anti").select(
+        F.col("target").alias("id"), *fields)
+    gone = lives.where(F.col("_deleted").isNotNull()).select(F.col("target").alias("id"))
+    changed = last.select(F.col("target").alias("id"))
+    table = (films.join(changed, "id", "left_anti")
+             .unionByName(patched)
+             .unionByName(inserted_only)
+             .join(gone, "id", "left_anti"))
+    return table, rejects
 
 
 def apply_account_changes(accounts: DataFrame, changes: DataFrame, seed: int = 42,

@@ -216,3 +216,42 @@ def test_account_changes_match_sequential_rules(spark, request, folder):
                 assert 1 <= got_rows[i][c] <= 6040
                 continue
             assert _nn(got_rows[i][c]) == v, (i, c, got_rows[i][c], v)
+
+
+def test_keyed_film_edits_equal_the_sequential_fold(spark):
+    films = spark.createDataFrame(
+        [(1, "A (1990)", None, None, None, None, 1.0), (2, None, None, "p", None, None, 2.0),
+         (3, "C (1992)", "War", None, None, None, 3.0), (9, "Top (1999)", "Drama", None, None, None, 0.0)],
+        "id bigint, title string, genres string, poster_url string, overview string, release_date string, "
+        "rating_avg double")
+    rows = [
+        (1, "update", 1, ["overview"], None, None, None, "o1", None, None),
+        (2, "update", 1, ["genres"], None, "Comedy", None, None, None, None),
+        (3, "update", 1, ["overview"], None, None, None, "o2", None, None),
+        (4, "update", 2, ["title"], "B (1991)", None, None, None, None, None),
+        (5, "update", 2, ["title", "genres"], "B (1991)", "Horror", None, None, None, "4.5"),
+        (6, "update", 11, ["overview"], None, None, None, "early", None, None),
+        (7, "insert", None, ["title", "genres"], "New (2001)", "Sci-Fi", None, None, None, None),
+        (8, "insert", None, ["title", "genres", "rating_avg"], "Newer (2002)", "War", None, None, None, "9"),
+        (9, "insert", None, ["title", "genres", "rating_avg"], "Newest (2003)", "War", None, None, None, "2"),
+        (10, "update", 11, ["overview", "poster_url"], None, None, None, "late", None, None),
+        (11, "update", 10, ["release_date"], None, None, None, None, "2001", None),
+        (12, "delete", 10, [], None, None, None, None, None, None),
+        (13, "update", 10, ["overview"], None, None, None, "gone", None, None),
+        (14, "delete", 10, [], None, None, None, None, None, None),
+        (15, "delete", 3, [], None, None, None, None, None, None),
+        (16, "update", 3, ["genres"], None, "Crime", None, None, None, None),
+        (17, "delete", 42, [], None, None, None, None, None, None),
+        (18, "rename", 1, [], None, None, None, None, None, None),
+    ]
+    changes = spark.createDataFrame(rows, "seq bigint, op string, id bigint, set_fields array<string>, title string, "
+                                          "genres string, poster_url string, overview string, release_date string, "
+                                          "rating_avg string")
+    cleaned = M._cleaned_film_changes(changes)
+    keyed_table, keyed_rejects = M._film_changes_by_key(films, cleaned, 9)
+    schema = {f.name: f for f in films.schema.fields}
+    fields = [schema[c] for c in M.FILM_COLUMNS if c != "id"]
+    fold_table, fold_rejects = M._apply_in_chunks(films, cleaned, fields, [], M._fold_films, M.CHUNK)
+    assert sorted(map(tuple, keyed_table.collect())) == sorted(map(tuple, fold_table.collect()))
+    assert sorted(map(tuple, keyed_rejects.collect())) == sorted(map(tuple, fold_rejects.collect()))
+    assert {r.id for r in keyed_table.collect()} == {1, 2, 9, 11}
