@@ -21,8 +21,3 @@ def squared_distance(a: Column, b: Column) -> Column:
     """Sum of squared element differences, in double precision."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
-def all_finite(a: Column) -> Column:
-    """True when every element is a finite number."""
-    return F.forall(a, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))

@@ -26,3 +26,16 @@ def test_ensure_tables_creates_once(spark, tmp_dir):
     first = versioned.ensure_tables(spark, root, {"event_log": EVENT_LOG})
     assert versioned.read_current(spark, root, "event_log").count() == 0
     assert versioned.ensure_tables(spark, root, {"event_log": EVENT_LOG}) == first
+
+
+def test_topic_batch_reader_and_combined_ratings(spark, sf_small):
+    from reelflow.operators.events import combined_ratings, implicit_ratings
+    from reelflow.sources.topic import read_topic
+    from reelflow.tables import table_path
+
+    topic = read_topic(spark, table_path(sf_small, "event_messages"))
+    assert topic.count() == read_table(spark, sf_small, "event_messages").count()
+    imported = read_table(spark, sf_small, "star_ratings")
+    streamed = implicit_ratings(read_table(spark, sf_small, "event_log")).withColumnRenamed("event_id", "id")
+    both = combined_ratings(imported, streamed)
+    assert both.count() == imported.count() + streamed.count()
