@@ -157,3 +157,12 @@ def test_completed_lists_keep_departed_films(spark):
     assert (rows[2].title, rows[2].release_date, rows[2].rating_avg, rows[2].overview) == (
         "Two", None, 0.0, "No overview available.")
     assert rows[2].poster_url.endswith("q6y0Go1tsGEsmtFryDOJo3dEmqu.jpg")
+
+
+def test_training_maps_wide_ids(spark):
+    # Made-up ratings whose ids do not fit in 32 bits.
+    rows = [(i, 10 ** 12 + i % 7, 5 * 10 ** 11 + i % 5, 1 + i % 5, 0) for i in range(200)]
+    train = spark.createDataFrame(rows, "id bigint, user_id bigint, movie_id bigint, rating int, timestamp bigint")
+    vecs = M.train_factors(train, rank=4, max_iter=3).collect()
+    assert {r.id for r in vecs if r.kind == "user"} == {10 ** 12 + k for k in range(7)}
+    assert {r.id for r in vecs if r.kind == "movie"} == {5 * 10 ** 11 + k for k in range(5)}
