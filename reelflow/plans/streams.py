@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelflow.plans.activity import REPORT_AS_OF
 from reelflow.session import new_run_dir
@@ -58,9 +57,7 @@ def stream_trending(spark: SparkSession, data_dir: str, state_dir: str | None =
     state = state_dir or new_run_dir(spark, "stream_trending")
     films = read_table(spark, data_dir, "films")
     run_available(S.trending_stream(_stream(spark, data_dir), films, f"{state}/tables"), f"{state}/checkpoint")
-    schema = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("id", T.LongType()),
-                           T.StructField("title", T.StringType()), T.StructField("view_count", T.LongType())])
-    return S.latest_batch(spark, f"{state}/tables", "trending", schema)
+    return S.latest_batch(spark, f"{state}/tables", "trending", S.TRENDING_ROWS)
 
 
 def stream_hourly_views(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF,

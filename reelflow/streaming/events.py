@@ -182,10 +182,19 @@ def event_stats(spark: SparkSession, counts_root: str, keys_root: str) -> DataFr
                          F.coalesce("unique_movies", F.lit(0)).cast("bigint").alias("unique_movies"))
 
 
+TRENDING_ROWS = T.StructType([
+    T.StructField("rank", T.IntegerType()), T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()), T.StructField("view_count", T.LongType()),
+])
+
+
 def trending_stream(messages: DataFrame, films: DataFrame, root: str, limit: int = 10):
     """Writer that refreshes the top catalog films after every micro-batch.
 
-    The streaming state is one running count per movie id.
+    The streaming state is one running count per movie id, emitted in update
+    mode: a batch sees only the movies it changed.  Counts never decrease, so
+    the new top list comes from the previous top list and the changed
+    movies; the work per batch follows the batch, not the catalog.
     """
     sink = BatchSink(root)
     counts = accepted(messages).groupBy("movie_id").agg(F.count(F.lit(1)).alias("view_count"))
@@ -195,19 +204,19 @@ def trending_stream(messages: DataFrame, films: DataFrame, root: str, limit: int
         spark = batch.sparkSession
         if sink.committed(spark, batch_id):
             return
-        joined = batch.select(F.col("movie_id").cast("bigint").alias("id"), "view_count").join(catalog, "id")
-        top = top_k(joined, [F.desc("view_count"), F.asc("id")], limit)
+        changed = batch.select(F.col("movie_id").cast("bigint").alias("id"), "view_count").join(catalog, "id")
+        previous = sink.latest(spark, "trending", TRENDING_ROWS, before=batch_id).select("id", "title", "view_count")
+        kept = previous.join(changed.select("id"), "id", "left_anti")
+        top = top_k(changed.unionByName(kept), [F.desc("view_count"), F.asc("id")], limit)
         sink.write("trending", top.select(F.col("rank").cast("int"), "id", "title", "view_count"), batch_id)
         sink.commit(spark, batch_id, {"rows": 1})
 
-    return counts.writeStream.outputMode("complete").foreachBatch(handle)
+    return counts.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest committed batch of a table."""
-    rows = BatchSink(root).read(spark, name, schema)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, "batch_id", "left_semi").drop("batch_id")
+    return BatchSink(root).latest(spark, name, schema)
 
 
 def hourly_views_stream(messages: DataFrame, root: str, as_of: str | Column, lateness: str = "25 hours"):
@@ -276,12 +285,8 @@ def activity_feed_stream(messages: DataFrame, films: DataFrame, root: str, limit
         spark = batch.sparkSession
         if sink.committed(spark, batch_id):
             return
-        previous = sink.read(spark, "feed", FEED_ROWS)
-        newest = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        prior = previous.where(F.col("batch_id") == F.lit(newest)).drop("batch_id") if newest is not None else None
-        candidates = top_k(batch, feed_order(), limit).drop("rank")
-        if prior is not None:
-            candidates = candidates.unionByName(prior)
+        prior = sink.latest(spark, "feed", FEED_ROWS, before=batch_id)
+        candidates = top_k(batch, feed_order(), limit).drop("rank").unionByName(prior)
         feed = top_k(candidates, feed_order(), limit).drop("rank").persist()
         try:
             if feed.count() == 0:

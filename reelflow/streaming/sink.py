@@ -53,6 +53,29 @@ class BatchSink:
             return spark.createDataFrame([], full)
         return data.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
 
+    def committed_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the committed micro-batches, from the names of their markers."""
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.table_path(COMMITS)}/batch_id=*")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(pattern) or []
+        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in statuses)
+
+    def read_batch(self, spark: SparkSession, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        """One committed batch of a table."""
+        path = self._part(name, batch_id)
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
+    def latest(self, spark: SparkSession, name: str, schema: T.StructType,
+               before: int | None = None) -> DataFrame:
+        """The table as written by the newest committed batch (older than ``before``)."""
+        ids = [i for i in self.committed_ids(spark) if before is None or i < before]
+        if not ids:
+            return spark.createDataFrame([], schema)
+        return self.read_batch(spark, name, schema, ids[-1])
+
     def batch_log(self, spark: SparkSession) -> DataFrame:
         try:
             return spark.read.json(self.table_path(COMMITS))

@@ -129,3 +129,22 @@ def test_rejects_keep_the_reason(spark, tmp_dir):
                    5: "null_event_type", 6: "malformed"}
     counts = [json.loads(line) for f in glob.glob(f"{state}/tables/_batches/*/*.json") for line in open(f)]
     assert counts == [{"accepted": 1, "rejected": 6, "committed_at": counts[0]["committed_at"]}]
+
+
+def test_trending_stream_over_many_batches_equals_batch_counts(spark, sf_small, tmp_dir):
+    messages = read_table(spark, sf_small, "event_messages")
+    films = read_table(spark, sf_small, "films")
+    topic = os.path.join(tmp_dir, "topic")
+    _write_topic_files(spark, messages, topic, 6)
+    state = os.path.join(tmp_dir, "trending")
+    run_available(S.trending_stream(read_topic_stream(spark, topic + "/*", max_files_per_trigger=1), films,
+                                    f"{state}/tables"), f"{state}/checkpoint")
+    got = [tuple(r) for r in S.latest_batch(spark, f"{state}/tables", "trending", S.TRENDING_ROWS)
+           .orderBy("rank").collect()]
+    want = [tuple(r) for r in P.stream_trending(spark, sf_small).orderBy("rank").collect()]
+    assert got == want and len(got) == 10
+    state2 = os.path.join(tmp_dir, "feed")
+    run_available(S.activity_feed_stream(read_topic_stream(spark, topic + "/*", max_files_per_trigger=1), films,
+                                         f"{state2}/tables"), f"{state2}/checkpoint")
+    feed = [tuple(r) for r in S.activity_feed(spark, f"{state2}/tables").orderBy("rank").collect()]
+    assert feed == [tuple(r) for r in P.stream_activity_feed(spark, sf_small).orderBy("rank").collect()]
