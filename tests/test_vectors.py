@@ -166,3 +166,22 @@ def test_training_maps_wide_ids(spark):
     vecs = M.train_factors(train, rank=4, max_iter=3).collect()
     assert {r.id for r in vecs if r.kind == "user"} == {10 ** 12 + k for k in range(7)}
     assert {r.id for r in vecs if r.kind == "movie"} == {5 * 10 ** 11 + k for k in range(5)}
+
+
+@pytest.mark.parametrize("metric", ["l2", "dot"])
+def test_tiled_block_scoring_equals_brute_force(metric):
+    from reelflow.operators.knn import block_top_k
+    rng = np.random.default_rng(11)
+    q = rng.normal(size=(23, 5)).astype(np.float32).astype(np.float64)
+    items = rng.normal(size=(41, 5)).astype(np.float32).astype(np.float64)
+    items[7] = items[3]  # an exact tie
+    q_ids = np.arange(100, 123)
+    i_ids = rng.permutation(np.arange(1000, 1041))
+    qi, ii, sc = block_top_k(q_ids, q, i_ids, items, 6, metric, tile=4)
+    for n, qid in enumerate(q_ids):
+        if metric == "l2":
+            s = np.sum((items - q[n]) ** 2, axis=1)
+        else:
+            s = -(items @ q[n])
+        want = [int(i_ids[j]) for j in np.lexsort((i_ids, s))[:6]]
+        assert [int(x) for x in ii[qi == qid]] == want
