@@ -9,9 +9,9 @@ Film edits reduce to joins and aggregates keyed by film id
 (``_film_changes_by_key``): whether a film exists at an edit, whether its
 title and genres are complete, and the last valid value of every field are
 all minima and ``max_by`` values per film, so a film with many edits costs
-partial aggregates, not one long task.  Only when a delete removes the
-largest id (so that later inserts reuse ids) are film edits applied in
-order.
+partial aggregates, not one long task.  Large film batches take that path;
+small ones (and batches where a delete removes the largest id, so that
+later inserts reuse ids) are applied in order as below.
 
 Account edits also interact through usernames and e-mails, so they are
 applied in order, but only over a bounded working set:
@@ -43,6 +43,8 @@ from reelflow.operators.ranking import number_rows, top_k
 from reelflow.session import ship_package
 
 CHUNK = 100_000
+# Film edit batches at least this large are applied with keyed aggregates.
+KEYED_FROM = 50_000
 # Sign-ups link to a random dataset user in 1..DATASET_USERS.
 DATASET_USERS = 6040
 ACCOUNT_FIELDS = ["username", "email", "gender", "age", "occupation", "zip", "dataset_user_id"]
@@ -309,17 +311,20 @@ def _listed_col(field: str):
     return F.coalesce(F.array_contains(F.col("set_fields"), field), F.lit(False))
 
 
-def apply_film_changes(films: DataFrame, changes: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
+def apply_film_changes(films: DataFrame, changes: DataFrame, chunk: int = CHUNK,
+                       keyed_from: int = KEYED_FROM) -> tuple[DataFrame, DataFrame]:
     """The films table after the edits, and the rejected edits (``seq, reason``).
 
-    Film edits reduce to aggregates per film id (see ``_film_changes_by_key``);
-    only when a delete hits the largest id -- which makes later inserts
-    reuse ids -- are the edits applied one by one.
+    A batch of at least ``keyed_from`` edits is applied with aggregates per
+    film id (``_film_changes_by_key``).  A smaller batch, and any batch in
+    which a delete hits the largest id (later inserts then reuse ids), is
+    applied in order over the rows it touches, which for a small batch is
+    cheaper than the many small shuffles of the keyed plan.
     """
     cleaned = _cleaned_film_changes(changes).persist()
     top = films.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     risky = cleaned.where((F.col("op") == "delete") & (F.col("id") >= F.lit(top))).limit(1).count() > 0
-    if risky:
+    if risky or cleaned.count() < keyed_from:
         schema = {f.name: f for f in films.schema.fields}
         value_fields = [schema[c] for c in FILM_COLUMNS if c != "id"]
         return _apply_in_chunks(films.select(*FILM_COLUMNS), cleaned, value_fields, [], _fold_films, chunk)
@@ -342,8 +347,10 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     """
     inserts = number_rows(cleaned.where((F.col("op") == "insert") & F.col("valid")), ["seq"], "_n", start=top + 1)
     insert_ids = inserts.select("seq", F.col("_n").alias("_new_id"))
+    # The edits and the per-film summary below feed several branches; keep
+    # them instead of recomputing their joins in each.
     edits = (cleaned.join(insert_ids, "seq", "left")
-             .withColumn("target", F.coalesce(F.col("_new_id"), F.col("id"))).drop("_new_id"))
+             .withColumn("target", F.coalesce(F.col("_new_id"), F.col("id"))).drop("_new_id")).persist()
     base = films.select(F.col("id").alias("target"), F.lit(True).alias("_stored"),
                         (F.col("title").isNotNull()).alias("_t0"), (F.col("genres").isNotNull()).alias("_g0"))
     created = (edits.where(F.col("op") == "insert").where(F.col("target").isNotNull())
@@ -367,7 +374,7 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     g0 = F.coalesce(F.col("_g0"), F.lit(True))
     fixed_from = (F.when(t0 & g0, F.lit(-1)).when(~t0 & g0, F.col("_ft"))
                   .when(t0 & ~g0, F.col("_fg")).otherwise(F.col("_fb")))
-    lives = lives.withColumn("_from", fixed_from)
+    lives = lives.withColumn("_from", fixed_from).persist()
     judged = updates.drop(*[c for c in lives.columns if c != "target"]).join(lives, "target", "left")
     update_reason = (F.when(~F.col("valid"), F.col("reason"))
                      .when(F.col("target").isNull() | ~alive, F.lit("unknown_id"))

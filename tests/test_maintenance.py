@@ -70,12 +70,13 @@ def brute_films(films: pd.DataFrame, changes: pd.DataFrame) -> dict[int, dict]:
     return table
 
 
+@pytest.mark.parametrize("keyed_from", [0, M.KEYED_FROM])
 @pytest.mark.parametrize("folder", ["sf_small", "sf_medium", "odd_dir"])
-def test_film_changes_match_sequential_rules(spark, request, folder):
+def test_film_changes_match_sequential_rules(spark, request, folder, keyed_from):
     data_dir = request.getfixturevalue(folder)
     films = read_table(spark, data_dir, "films")
     changes = read_table(spark, data_dir, "film_changes")
-    got, rejects = M.apply_film_changes(films, changes)
+    got, rejects = M.apply_film_changes(films, changes, keyed_from=keyed_from)
     want = brute_films(films.toPandas(), changes.toPandas())
     got_rows = {r["id"]: {c: r[c] for c in FILM_TEXT + ["rating_avg"]} for r in got.collect()}
     assert set(got_rows) == set(want)
