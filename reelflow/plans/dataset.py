@@ -51,7 +51,10 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
     """
     root = table_root or new_run_dir(spark, "dataset_import")
     lines = _lines(spark, data_dir)
-    judged, report = D.load_report(lines)
+    # Every line is judged once; the tables, the report and the quarantine
+    # all read these verdicts.
+    judged = {name: df.persist() for name, df in D.judge_all(lines).items()}
+    judged, report = D.load_report(lines, judged)
     users = judged["users.dat"].where(F.col("reason").isNull())
     movies = judged["movies.dat"].where(F.col("reason").isNull())
     ratings = judged["ratings.dat"].where(F.col("reason").isNull())
@@ -65,7 +68,7 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
                            ["path", "line_no"], "id")
     star_ratings = numbered.select("drop", "id", F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
                                    "rating", "timestamp")
-    rejects = D.dataset_rejects(lines)
+    rejects = D.dataset_rejects(lines, judged)
     versioned.publish(root, {
         "accounts": accounts,
         "films": films,
@@ -73,4 +76,6 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
         "rejects": rejects,
         "load_report": report,
     })
+    for df in judged.values():
+        df.unpersist()
     return versioned.read_current(spark, root, "load_report")
