@@ -40,9 +40,10 @@ def build_session(master: str | None = None, app_name: str = "reelflow",
 def work_root(spark: SparkSession) -> str:
     """Folder for checkpoints, stream state and published tables.
 
-    Uses the context's checkpoint folder or ``spark.checkpoint.dir``; when
-    neither is set, creates a temporary folder and registers it as the
-    checkpoint folder so ``DataFrame.checkpoint`` works.
+    Uses the context's checkpoint folder or ``spark.checkpoint.dir``.  When
+    neither is set, a local-mode session (a laptop, a test) gets a temporary
+    folder registered as its checkpoint folder; on a cluster the setting is
+    required, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +53,9 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or "
+                           "an object store); reelflow keeps checkpoints, stream state and outputs there")
     local = tempfile.mkdtemp(prefix="reelflow-")
     sc.setCheckpointDir(local)
     return local
@@ -93,8 +97,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``reelflow`` importable in the Python workers of this application.
 
     Pandas and Arrow functions run in executor processes, which may not have
-    the package installed; the package is zipped once per application and
-    distributed with ``addPyFile``.
+    the package installed; the package is zipped once per application on the
+    driver and Spark distributes the archive to every executor
+    (``addPyFile``).
     """
     import zipfile
 
