@@ -185,3 +185,25 @@ def test_tiled_block_scoring_equals_brute_force(metric):
             s = -(items @ q[n])
         want = [int(i_ids[j]) for j in np.lexsort((i_ids, s))[:6]]
         assert [int(x) for x in ii[qi == qid]] == want
+
+
+def test_training_generalizes_on_low_rank_ratings(spark):
+    # Made-up ratings with a two-factor structure, a tenth held out.
+    rng = np.random.default_rng(3)
+    users, movies = rng.normal(size=(150, 2)), rng.normal(size=(80, 2))
+    rows, n = [], 0
+    for u in range(150):
+        for m in rng.choice(80, size=30, replace=False):
+            n += 1
+            stars = int(np.clip(np.rint(3 + 1.2 * users[u] @ movies[m]), 1, 5))
+            rows.append((n, u + 1, int(m) + 1, stars, 0))
+    ratings = spark.createDataFrame(rows, "id bigint, user_id bigint, movie_id bigint, rating int, timestamp bigint")
+    held = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    train, test = ratings.where(~held), ratings.where(held)
+    vecs = M.train_factors(train, reg_param=0.1)
+    u = vecs.where("kind = 'user'").select(F.col("id").alias("user_id"), "embedding")
+    m = vecs.where("kind = 'movie'").select(F.col("id").alias("movie_id"), "embedding")
+    mse = M.training_loss(M.predict_ratings(test, u, m)).first().mse
+    mean = train.agg(F.avg("rating")).first()[0]
+    baseline = test.agg(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0]
+    assert mse < 0.8 * baseline
