@@ -27,7 +27,7 @@ from reelflow.operators.events import (FEEDBACK_WEIGHTS, MESSAGE_KEY, feedback_r
                                        to_event_log)
 from reelflow.operators.partitioning import spread
 from reelflow.operators.ranking import top_k
-from reelflow.streaming.sink import BatchSink, run_available
+from reelflow.streaming.sink import BatchSink
 
 EVENT_LOG_ROWS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType()),
@@ -305,5 +305,3 @@ def activity_feed(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "user_id", "movie_title", "event_type",
                          clock_text(F.col("event_timestamp")).alias("timestamp"))
 
-
-__all__ = ["run_available", "EVENT_LOG_ROWS", "RATING_ROWS", "REJECT_ROWS"]
