@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.text import DEFAULT_POSTER_URL, cut_label, empty_to_default
 from reelflow.functions.timefmt import as_timestamp, clock_text, hour_label, iso_text
 from reelflow.operators.ranking import number_rows, top_k, top_k_per_group
+from reelflow.session import work_root
 
 # Label of the placeholder bar shown when no film has events ("no data yet").
 NO_DATA_LABEL = "Chưa có dữ liệu"
@@ -53,10 +54,9 @@ def movie_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("movie_id").agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def trending_movies(events: DataFrame, films: DataFrame, limit: int = 10) -> DataFrame:
-    """Catalog films with the most events, ties to the lower id."""
-    counted = movie_counts(events).withColumnRenamed("movie_id", "id")
-    joined = counted.join(films.select("id", "title", "poster_url", "genres"), "id")
+def trending_from_counts(counted: DataFrame, films: DataFrame, limit: int = 10) -> DataFrame:
+    """Top catalog films from per-movie counts (``movie_id, view_count``)."""
+    joined = counted.withColumnRenamed("movie_id", "id").join(films.select("id", "title", "poster_url", "genres"), "id")
     ranked = top_k(joined, [F.desc("view_count"), F.asc("id")], limit)
     return ranked.select(
         F.col("rank").cast("int"), "id", "title",
@@ -64,23 +64,32 @@ def trending_movies(events: DataFrame, films: DataFrame, limit: int = 10) -> Dat
         "genres", "view_count")
 
 
-def top_movies_chart(events: DataFrame, films: DataFrame, limit: int = 10) -> DataFrame:
-    """Bar series of the top films, least viewed first, titles cut to 30 characters.
+def trending_movies(events: DataFrame, films: DataFrame, limit: int = 10) -> DataFrame:
+    """Catalog films with the most events, ties to the lower id."""
+    return trending_from_counts(movie_counts(events), films, limit)
+
 
-    With no matching film the series is a single placeholder bar of 0.
+def chart_from_trending(top: DataFrame) -> DataFrame:
+    """Bar series of a top-film list, least viewed first, titles cut to 30 characters.
+
+    With no film the series is a single placeholder bar of 0.
     """
-    top = trending_movies(events, films, limit)
     # At most ``limit`` rows reach this window.
     bars = top.select(
         (F.count(F.lit(1)).over(Window.partitionBy()) - F.col("rank") + 1).cast("int").alias("position"),
         cut_label(F.col("title")).alias("label"),
         F.col("view_count").alias("value"))
-    spark = events.sparkSession
+    spark = top.sparkSession
     placeholder = spark.range(1).select(F.lit(1).cast("int").alias("position"), F.lit(NO_DATA_LABEL).alias("label"),
                                         F.lit(0).cast("bigint").alias("value"))
     return bars.unionByName(placeholder.where(bars.agg(F.count(F.lit(1))).scalar() == 0))
 
 
+def top_movies_chart(events: DataFrame, films: DataFrame, limit: int = 10) -> DataFrame:
+    """Bar-chart series of the ten most viewed catalog films."""
+    return chart_from_trending(trending_movies(events, films, limit))
+
+
 def hourly_views(events: DataFrame, as_of: str | Column, hours: int = 24) -> DataFrame:
     """Events per UTC hour from ``as_of - hours`` on (no upper bound)."""
     recent = events.filter(F.col("event_timestamp") >= _hours_before(as_of, hours))
@@ -189,19 +198,34 @@ def _series(order: Column, label: Column, value: Column) -> Column:
 def dashboard_snapshot(events: DataFrame, films: DataFrame, as_of: str | Column) -> DataFrame:
     """The dashboard document as one row of nested panels.
 
-    Each panel is a small aggregate evaluated as a scalar subquery: type
-    distribution, top-film chart, hourly views, totals and the activity
-    feed, plus the time the snapshot describes.
+    One pre-aggregate of the log -- events per type, film and (inside the
+    24-hour window) hour -- feeds the type distribution, the top-film chart,
+    the hourly series and two of the totals; it is checkpointed because it
+    is far smaller than the log and read four times.  Only the distinct-user
+    total and the activity feed read the log again.  Each panel is a scalar
+    subquery of one row.
     """
     spark: SparkSession = events.sparkSession
-    dist = event_type_distribution(events)
+    work_root(spark)
+    window_start = _hours_before(as_of, 24)
+    hour = F.when(F.col("event_timestamp") >= window_start, F.date_trunc("hour", "event_timestamp"))
+    pre = (events.select("event_type", "movie_id", hour.alias("hour"))
+           .groupBy("event_type", "movie_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+           .checkpoint(eager=True))
+    dist = pre.groupBy("event_type").agg(F.sum("n").alias("event_count"))
     dist_panel = dist.agg(_series(F.struct(-F.col("event_count"), F.col("event_type")),
                                   F.col("event_type"), F.col("event_count")).alias("p"))
-    chart = top_movies_chart(events, films)
+    counts = pre.groupBy("movie_id").agg(F.sum("n").alias("view_count"))
+    chart = chart_from_trending(trending_from_counts(counts, films))
     chart_panel = chart.agg(_series(F.col("position"), F.col("label"), F.col("value")).alias("p"))
-    hourly = hourly_views(events, as_of)
+    hourly = (pre.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.sum("n").alias("view_count"))
+              .withColumn("label", hour_label(F.col("hour"))))
     hourly_panel = hourly.agg(_series(F.col("hour"), F.col("label"), F.col("view_count")).alias("p"))
-    totals_panel = event_totals(events).select(F.struct("total_events", "total_users", "total_movies").alias("p"))
+    totals_panel = pre.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),
+        events.agg(F.countDistinct("user_id")).scalar().alias("total_users"),
+        F.countDistinct("movie_id").alias("total_movies")).select(
+        F.struct("total_events", "total_users", "total_movies").alias("p"))
     feed = activity_feed(events, films)
     feed_panel = feed.agg(F.transform(
         F.sort_array(F.collect_list(F.struct("rank", "user_id", "movie_title", "event_type", "timestamp"))),
