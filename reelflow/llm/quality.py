@@ -72,7 +72,7 @@ def _vote(bad: bool, good: bool) -> int:
 LABELLERS = {
     "capitals": lambda c: ABSTAIN if c.letters < 20 else _vote(c.capitals > 0.4 * c.letters, c.capitals < 0.15 * c.letters),
     "marks": lambda c: ABSTAIN if c.letters < 20 else _vote(c.marks > 0.08 * c.letters, c.marks < 0.01 * c.letters),
-    "tables": lambda c: ABSTAIN if c.words < 10 else _vote(c.bars > 0.1 * c.words, False),
+    "tables": lambda c: ABSTAIN if c.words < 10 else _vote(c.bars > 0.1 * c.words, not c.bars),
     "repetition": lambda c: ABSTAIN if c.words < 20 else _vote(c.distinct < 2 * c.words ** 0.5, c.distinct > 4 * c.words ** 0.5),
     "echoes": lambda c: ABSTAIN if c.words < 10 else _vote(c.echoed > 0.1 * c.words, c.echoed < 0.02 * c.words),
     "language": lambda c: ABSTAIN if c.words < 20 else _vote(c.function < 0.02 * c.words, c.function > 0.1 * c.words),
