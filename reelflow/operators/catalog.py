@@ -52,6 +52,19 @@ def lookup_films(films: DataFrame, requested_ids: DataFrame, id_col: str = "movi
     return films.join(keys, "id", "left_semi").select(*FILM_COLUMNS)
 
 
+def lookup_users_by_email(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Accounts whose e-mail equals that of some request exactly, each once."""
+    return accounts.join(requests.select("email").distinct(), "email", "left_semi").select(*ACCOUNT_COLUMNS)
+
+
+def refresh_film_ratings(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``films`` with ``rating_avg`` as the mean of their ratings from 1 to 5 stars, or 0.0 without any."""
+    means = (ratings.where(F.col("rating").between(1, 5)).groupBy(F.col("movie_id").alias("id"))
+             .agg(F.avg("rating").alias("_mean")))
+    return (films.join(means, "id", "left").withColumn("rating_avg", F.coalesce("_mean", F.lit(0.0)))
+            .select(*FILM_COLUMNS))
+
+
 def _matches_any(cols: list[str], term: str) -> Column:
     if term == "":
         return F.lit(True)

@@ -111,10 +111,14 @@ def assign_rating_ids(events: DataFrame, ratings: DataFrame,
     return number_rows(feedback, ["event_id"], "rating_id", start=first).select("event_id", "rating_id")
 
 
-def combined_ratings(imported: DataFrame, streamed: DataFrame) -> DataFrame:
-    """The bag union of imported and streamed ratings (repeats kept)."""
-    cols = ["id", "user_id", "movie_id", "rating", "timestamp"]
-    return imported.select(*cols).unionByName(streamed.select(*cols))
+def combined_ratings(imported: DataFrame, messages: DataFrame,
+                     weights: Mapping[str, int] = FEEDBACK_WEIGHTS) -> DataFrame:
+    """Imported ratings and those that accepted click and watch messages imply, with all repeats, in epoch seconds."""
+    feedback = checked_events(messages).where(F.col("reason").isNull() & F.col("event_type").isin(*weights))
+    streamed = feedback.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
+                               feedback_rating(F.col("event_type"), weights).alias("rating"), "timestamp")
+    return imported.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
+                           normalize_epoch_seconds(F.col("timestamp")).alias("timestamp")).unionByName(streamed)
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:

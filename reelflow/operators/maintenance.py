@@ -9,9 +9,7 @@ Film edits reduce to joins and aggregates keyed by film id
 (``_film_changes_by_key``): whether a film exists at an edit, whether its
 title and genres are complete, and the last valid value of every field are
 all minima and ``max_by`` values per film, so a film with many edits costs
-partial aggregates, not one long task.  Large film batches take that path;
-small ones (and batches where a delete removes the largest id, so that
-later inserts reuse ids) are applied in order as below.
+partial aggregates, not one long task.
 
 Account edits also interact through usernames and e-mails, so they are
 applied in order, but only over a bounded working set:
@@ -32,38 +30,21 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow.operators.catalog import ACCOUNT_COLUMNS, FILM_COLUMNS, FILM_TEXT_FIELDS, clean_movies, clean_users
 from reelflow.operators.ranking import number_rows, top_k
-from reelflow.session import ship_package
+from reelflow.session import ship_package, work_root
 
 CHUNK = 100_000
-# Film edit batches at least this large are applied with keyed aggregates.
-KEYED_FROM = 50_000
 # Sign-ups link to a random dataset user in 1..DATASET_USERS.
 DATASET_USERS = 6040
 ACCOUNT_FIELDS = ["username", "email", "gender", "age", "occupation", "zip", "dataset_user_id"]
 
 
-def _none(v):
-    if v is None:
-        return None
-    if isinstance(v, np.ndarray):
-        return [x for x in v.tolist()]
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    return v
-
-
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    return [{k: _none(v) for k, v in row.items()} for row in pdf.to_dict("records")]
-
-
 class _TopIds:
     """Existing ids near the top of the key range, enough to know the maximum."""
 
@@ -80,56 +61,6 @@ class _TopIds:
         return (max(self.ids) if self.ids else 0) + 1
 
 
-def _fold_films(changes: list[dict], rows: dict[int, dict], top: _TopIds):
-    rejects, touched = [], set()
-    for ch in changes:
-        op, seq = ch["op"], ch["seq"]
-        listed = set(ch["set_fields"] or [])
-        if op == "insert":
-            if not ch["valid"]:
-                rejects.append((seq, ch["reason"]))
-                continue
-            new_id = top.next_id()
-            row = {f: ch[f] for f in FILM_TEXT_FIELDS}
-            row["rating_avg"] = ch["rating_avg"] if "rating_avg" in listed else 0.0
-            rows[new_id] = row
-            top.add(new_id)
-            touched.add(new_id)
-        elif op == "update":
-            if not ch["valid"]:
-                rejects.append((seq, ch["reason"]))
-                continue
-            target = ch["id"]
-            if target is None or int(target) not in rows:
-                rejects.append((seq, "unknown_id"))
-                continue
-            target = int(target)
-            patched = dict(rows[target])
-            for f in FILM_TEXT_FIELDS + ["rating_avg"]:
-                if f in listed:
-                    patched[f] = ch[f]
-            if patched["title"] is None:
-                rejects.append((seq, "title_required"))
-                continue
-            if patched["genres"] is None:
-                rejects.append((seq, "genres_required"))
-                continue
-            rows[target] = patched
-            touched.add(target)
-        elif op == "delete":
-            target = ch["id"]
-            if target is None or int(target) not in rows:
-                rejects.append((seq, "unknown_id"))
-                continue
-            target = int(target)
-            del rows[target]
-            top.remove(target)
-            touched.add(target)
-        else:
-            rejects.append((seq, "unknown_op"))
-    return rejects, touched
-
-
 def _seeded_dataset_user(seed: int, email: str) -> int:
     digest = hashlib.md5(f"{seed}:{email}".encode("utf-8")).hexdigest()
     return int(digest[:15], 16) % DATASET_USERS + 1
@@ -220,21 +151,6 @@ def _fold_accounts(changes: list[dict], rows: dict[int, dict], top: _TopIds, see
     return rejects, touched
 
 
-def _typed_frame(records: list[dict], schema: T.StructType) -> pd.DataFrame:
-    """Records as a frame whose columns convert cleanly to the schema's types."""
-    data = {}
-    for field in schema.fields:
-        values = [r.get(field.name) for r in records]
-        if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-            dtype = "Int64" if isinstance(field.dataType, T.LongType) else "Int32"
-            data[field.name] = pd.array([None if v is None else int(v) for v in values], dtype=dtype)
-        elif isinstance(field.dataType, T.DoubleType):
-            data[field.name] = pd.array([None if v is None else float(v) for v in values], dtype="Float64")
-        else:
-            data[field.name] = pd.Series(values, dtype=object)
-    return pd.DataFrame(data)
-
-
 def _out_schema(fields: list[T.StructField]) -> T.StructType:
     return T.StructType([T.StructField("action", T.StringType()), T.StructField("seq", T.LongType()),
                          T.StructField("reason", T.StringType()), T.StructField("id", T.LongType()), *fields])
@@ -263,20 +179,17 @@ def _apply_chunk(table: DataFrame, changes: DataFrame, value_fields: list[T.Stru
     work = changes.withColumn("_chunk", F.lit(0))
     schema = _out_schema(value_fields)
 
-    def run(chg: pd.DataFrame, rows_pdf: pd.DataFrame) -> pd.DataFrame:
-        chg = chg.sort_values("seq")
-        rows = {int(r["id"]): {f: r[f] for f in value_names} for r in _records(rows_pdf[rows_pdf["_role"] == "row"])}
-        top = _TopIds(list(rows_pdf.loc[rows_pdf["_role"] == "top", "id"]) + list(rows))
-        rejects, changed = fold(_records(chg), rows, top)
-        out = [{"action": "reject", "seq": s, "reason": r, "id": None} for s, r in rejects]
-        for i in changed:
-            if i in rows:
-                out.append({"action": "upsert", "seq": None, "reason": None, "id": i, **rows[i]})
-            else:
-                out.append({"action": "delete", "seq": None, "reason": None, "id": i})
-        return _typed_frame(out, schema)
-
-    result = (work.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInPandas(run, schema)).checkpoint(eager=True)
+    def run(edits: pa.Table, base_rows: pa.Table) -> pa.Table:
+        stored = base_rows.to_pylist()
+        rows = {r["id"]: {f: r[f] for f in value_names} for r in stored if r["_role"] == "row"}
+        top = _TopIds([r["id"] for r in stored])
+        rejects, changed = fold(sorted(edits.to_pylist(), key=lambda e: e["seq"]), rows, top)
+        out = [{"action": "reject", "seq": s, "reason": r} for s, r in rejects]
+        out += [{"action": "upsert", "id": i, **rows[i]} if i in rows else {"action": "delete", "id": i} for i in changed]
+        kinds = [("action", pa.string()), ("seq", pa.int64()), ("reason", pa.string()), ("id", pa.int64())]
+        return pa.Table.from_pylist(out, pa.schema([*kinds, *(base_rows.schema.field(f) for f in value_names)]))
+
+    result = (work.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInArrow(run, schema)).checkpoint(eager=True)
     changed_ids = result.where(F.col("action") != "reject").select("id")
     upserts = result.where(F.col("action") == "upsert").select(*cols)
     new_table = table.select(*cols).join(changed_ids, "id", "left_anti").unionByName(upserts)
@@ -311,24 +224,40 @@ def _listed_col(field: str):
     return F.coalesce(F.array_contains(F.col("set_fields"), field), F.lit(False))
 
 
-def apply_film_changes(films: DataFrame, changes: DataFrame, chunk: int = CHUNK,
-                       keyed_from: int = KEYED_FROM) -> tuple[DataFrame, DataFrame]:
+def _first_reused_id(cleaned: DataFrame, top: int) -> int | None:
+    """``seq`` of the first delete that removes the then largest id before another film is inserted.
+
+    Valid inserts take ``top + 1, top + 2, ...``.  The delete of an id is such
+    a one if it comes after that id's insert and before the next.
+    """
+    inserts = number_rows(cleaned.where((F.col("op") == "insert") & F.col("valid")), ["seq"], "_n", start=top + 1)
+    holder = inserts.select(F.col("_n").alias("id"), F.col("seq").alias("_created"))
+    following = inserts.select((F.col("_n") - 1).alias("id"), F.col("seq").alias("_next"))
+    deletes = cleaned.where(F.col("op") == "delete").select("seq", "id").join(following, "id").join(holder, "id", "left")
+    held = (F.col("id") == top) | (F.col("seq") > F.col("_created"))
+    return deletes.where(held & (F.col("seq") < F.col("_next"))).agg(F.min("seq")).first()[0]
+
+
+def apply_film_changes(films: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The films table after the edits, and the rejected edits (``seq, reason``).
 
-    A batch of at least ``keyed_from`` edits is applied with aggregates per
-    film id (``_film_changes_by_key``).  A smaller batch, and any batch in
-    which a delete hits the largest id (later inserts then reuse ids), is
-    applied in order over the rows it touches, which for a small batch is
-    cheaper than the many small shuffles of the keyed plan.
+    All edits are applied at once with aggregates per film id
+    (``_film_changes_by_key``).  Only where a delete frees the largest id and a
+    later insert takes it again do the edits after that delete start from the
+    table before them.
     """
-    cleaned = _cleaned_film_changes(changes).persist()
-    top = films.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    risky = cleaned.where((F.col("op") == "delete") & (F.col("id") >= F.lit(top))).limit(1).count() > 0
-    if risky or cleaned.count() < keyed_from:
-        schema = {f.name: f for f in films.schema.fields}
-        value_fields = [schema[c] for c in FILM_COLUMNS if c != "id"]
-        return _apply_in_chunks(films.select(*FILM_COLUMNS), cleaned, value_fields, [], _fold_films, chunk)
-    return _film_changes_by_key(films.select(*FILM_COLUMNS), cleaned, top)
+    work_root(films.sparkSession)
+    table, cleaned = films.select(*FILM_COLUMNS), _cleaned_film_changes(changes).checkpoint()
+    rejects = None
+    while True:
+        top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        stop = _first_reused_id(cleaned, top)
+        batch = cleaned if stop is None else cleaned.where(F.col("seq") <= stop)
+        table, rejected = _film_changes_by_key(table, batch, top)
+        rejects = rejected if rejects is None else rejects.unionByName(rejected)
+        if stop is None:
+            return table, rejects
+        table, cleaned = table.checkpoint(), cleaned.where(F.col("seq") > stop)
 
 
 def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
@@ -361,7 +290,7 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
                     .where(F.col("_stored").isNotNull() | (F.col("seq") > F.col("_created")))
                     .groupBy("target").agg(F.min("seq").alias("_deleted")))
     lives = lives.join(first_delete, "target", "left")
-    alive = ((F.col("_stored").isNotNull() | (F.col("seq") > F.col("_created")))
+    alive = ((F.col("_stored").isNotNull() | F.coalesce(F.col("seq") > F.col("_created"), F.lit(False)))
              & (F.col("_deleted").isNull() | (F.col("seq") < F.col("_deleted"))))
     updates = edits.where(F.col("op") == "update").join(lives, "target", "left")
     clean_live = updates.where(F.col("valid") & alive)
@@ -403,13 +332,10 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     patched = stored.unionByName(new_rows).join(last, "target", "left").select(
         F.col("target").alias("id"),
         *[F.when(F.col(f"_u_{f}").isNotNull(), F.col(f"_u_{f}.v")).otherwise(F.col(f)).alias(f) for f in fields])
-    inserted_only = new_rows.join(last.select("target"), "target", "left_anti").select(
-        F.col("target").alias("id"), *fields)
     gone = lives.where(F.col("_deleted").isNotNull()).select(F.col("target").alias("id"))
     changed = last.select(F.col("target").alias("id"))
     table = (films.join(changed, "id", "left_anti")
              .unionByName(patched)
-             .unionByName(inserted_only)
              .join(gone, "id", "left_anti"))
     return table, rejects
 

@@ -30,8 +30,8 @@ def _cols(spec: OrderSpec) -> list[Column]:
 
 def top_k(df: DataFrame, order: OrderSpec, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``rank`` 1..k."""
-    w = Window.orderBy(*_cols(order))
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+    first = df.orderBy(*_cols(order)).limit(k)
+    return first.withColumn(rank_col, F.row_number().over(Window.orderBy(*_cols(order))))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: OrderSpec, k: int,

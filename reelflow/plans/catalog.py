@@ -24,6 +24,11 @@ def lookup_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.lookup_films(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "account_actions"))
 
 
+def lookup_users_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that sign-in requests ask for."""
+    return C.lookup_users_by_email(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "sign_ins"))
+
+
 def search_movies(spark: SparkSession, data_dir: str, term: str = "noir") -> DataFrame:
     return C.search_movies(read_table(spark, data_dir, "films"), term)
 

@@ -45,8 +45,9 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
     """Load every drop into users, movies and ratings tables and report the counts.
 
     Accepted users become accounts (``user{id}`` names and e-mails), movies
-    get their posters, ratings get consecutive ids; rejected lines go to a
-    quarantine table.  All tables of the run are published as one version,
+    get their posters, ratings are appended to those already under
+    ``table_root`` with consecutive ids; rejected lines go to a quarantine
+    table.  All tables of the run are published as one version,
     so a failure anywhere writes nothing visible.
     """
     root = table_root or new_run_dir(spark, "dataset_import")
@@ -64,10 +65,15 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
         "drop", F.col("id").cast("bigint").alias("id"), "title", "genres", "poster_url",
         F.lit(None).cast("string").alias("overview"), F.lit(None).cast("string").alias("release_date"),
         F.lit(None).cast("double").alias("rating_avg"))
+    published = versioned.current_version(spark, root) is not None
+    earlier = versioned.read_current(spark, root, "star_ratings") if published else None
+    first_id = 1 + (earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] if published else 0)
     numbered = number_rows(ratings.select("drop", "path", "line_no", "user_id", "movie_id", "rating", "timestamp"),
-                           ["path", "line_no"], "id")
+                           ["path", "line_no"], "id", start=first_id)
     star_ratings = numbered.select("drop", "id", F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
                                    "rating", "timestamp")
+    if published:
+        star_ratings = earlier.unionByName(star_ratings)
     rejects = D.dataset_rejects(lines, judged)
     versioned.publish(root, {
         "accounts": accounts,
@@ -79,3 +85,8 @@ def import_dataset(spark: SparkSession, data_dir: str, table_root: str | None =
     for df in judged.values():
         df.unpersist()
     return versioned.read_current(spark, root, "load_report")
+
+
+def poster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with a poster of their own and with the stock one, per drop."""
+    return D.poster_coverage(_lines(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelflow.operators import maintenance as M
+from reelflow.operators.catalog import refresh_film_ratings as refreshed
 from reelflow.session import new_run_dir
 from reelflow.sources import versioned
 from reelflow.tables import read_table
@@ -26,3 +27,11 @@ def apply_account_changes(spark: SparkSession, data_dir: str, table_root: str |
                                                 read_table(spark, data_dir, "account_changes"))
     versioned.publish(root, {"accounts": accounts, "rejects": rejects})
     return versioned.read_current(spark, root, "accounts")
+
+
+def refresh_film_ratings(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Bring every film's average rating up to date; publish the new films table."""
+    root = table_root or new_run_dir(spark, "film_ratings")
+    versioned.publish(root, {"films": refreshed(read_table(spark, data_dir, "films"),
+                                                read_table(spark, data_dir, "star_ratings"))})
+    return versioned.read_current(spark, root, "films")

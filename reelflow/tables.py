@@ -106,6 +106,12 @@ DATASET_FILES = T.StructType([
     T.StructField("line", T.BinaryType()),
 ])
 
+SIGN_INS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "films": FILMS,
@@ -118,6 +124,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "film_changes": FILM_CHANGES,
     "account_changes": ACCOUNT_CHANGES,
     "dataset_files": DATASET_FILES,
+    "sign_ins": SIGN_INS,
 }
 
 

@@ -70,16 +70,16 @@ def brute_films(films: pd.DataFrame, changes: pd.DataFrame) -> dict[int, dict]:
     return table
 
 
-@pytest.mark.parametrize("keyed_from", [0, M.KEYED_FROM])
 @pytest.mark.parametrize("folder", ["sf_small", "sf_medium", "odd_dir"])
-def test_film_changes_match_sequential_rules(spark, request, folder, keyed_from):
+def test_film_changes_match_sequential_rules(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     films = read_table(spark, data_dir, "films")
     changes = read_table(spark, data_dir, "film_changes")
-    got, rejects = M.apply_film_changes(films, changes, keyed_from=keyed_from)
+    got, rejects = M.apply_film_changes(films, changes)
     want = brute_films(films.toPandas(), changes.toPandas())
-    got_rows = {r["id"]: {c: r[c] for c in FILM_TEXT + ["rating_avg"]} for r in got.collect()}
-    assert set(got_rows) == set(want)
+    collected = got.collect()
+    assert sorted(r["id"] for r in collected) == sorted(want)
+    got_rows = {r["id"]: {c: r[c] for c in FILM_TEXT + ["rating_avg"]} for r in collected}
     for i, row in want.items():
         for c, v in row.items():
             g = got_rows[i][c]
@@ -219,7 +219,7 @@ def test_account_changes_match_sequential_rules(spark, request, folder):
             assert _nn(got_rows[i][c]) == v, (i, c, got_rows[i][c], v)
 
 
-def test_keyed_film_edits_equal_the_sequential_fold(spark):
+def test_film_edits_of_every_kind(spark):
     films = spark.createDataFrame(
         [(1, "A (1990)", None, None, None, None, 1.0), (2, None, None, "p", None, None, 2.0),
          (3, "C (1992)", "War", None, None, None, 3.0), (9, "Top (1999)", "Drama", None, None, None, 0.0)],
@@ -248,11 +248,40 @@ def test_keyed_film_edits_equal_the_sequential_fold(spark):
     changes = spark.createDataFrame(rows, "seq bigint, op string, id bigint, set_fields array<string>, title string, "
                                           "genres string, poster_url string, overview string, release_date string, "
                                           "rating_avg string")
-    cleaned = M._cleaned_film_changes(changes)
-    keyed_table, keyed_rejects = M._film_changes_by_key(films, cleaned, 9)
-    schema = {f.name: f for f in films.schema.fields}
-    fields = [schema[c] for c in M.FILM_COLUMNS if c != "id"]
-    fold_table, fold_rejects = M._apply_in_chunks(films, cleaned, fields, [], M._fold_films, M.CHUNK)
-    assert sorted(map(tuple, keyed_table.collect())) == sorted(map(tuple, fold_table.collect()))
-    assert sorted(map(tuple, keyed_rejects.collect())) == sorted(map(tuple, fold_rejects.collect()))
-    assert {r.id for r in keyed_table.collect()} == {1, 2, 9, 11}
+    table, rejects = M.apply_film_changes(films, changes)
+    assert sorted(map(tuple, table.collect())) == [
+        (1, "A (1990)", "Comedy", None, "o2", None, 1.0), (2, "B (1991)", "Horror", "p", None, None, 2.0),
+        (9, "Top (1999)", "Drama", None, None, None, 0.0), (11, "Newest (2003)", "War", None, "late", None, 2.0)]
+    assert [r.seq for r in rejects.orderBy("seq").collect()] == [1, 4, 6, 8, 13, 14, 16, 17, 18]
+
+
+def test_deleted_largest_ids_are_taken_again(spark):
+    big = 2 ** 53 + 1
+    films = spark.createDataFrame([(1, "A", "War", None, None, None, 1.0), (big, "B", "War", None, None, None, 2.0)],
+                                  "id bigint, title string, genres string, poster_url string, overview string, "
+                                  "release_date string, rating_avg double")
+    new = lambda seq, title: (seq, "insert", None, ["title", "genres"], title, "War")
+    gone = lambda seq, i: (seq, "delete", i, [], None, None)
+    changes = spark.createDataFrame(
+        [(*c, None, None, None, None) for c in
+         [new(1, "C"), gone(2, big + 1), new(3, "D"), new(4, "E"), gone(5, big + 2), gone(6, big + 1), gone(7, big),
+          new(8, "F"), (9, "update", 1, ["title"], "A2", None), new(10, "G"), gone(11, 3)]],
+        "seq bigint, op string, id bigint, set_fields array<string>, title string, genres string, poster_url string, "
+        "overview string, release_date string, rating_avg string")
+    table, rejects = M.apply_film_changes(films, changes)
+    assert sorted((r.id, r.title) for r in table.collect()) == [(1, "A2"), (2, "F")]
+    assert rejects.count() == 0
+
+
+def test_large_account_ids_stay_exact(spark):
+    big = 2 ** 53 + 1
+    accounts = spark.createDataFrame([(big, "M", None, 0, None, "a@x.org", "ann", big), (2, None, 18, None, None, None, None, None)],
+                                     "id bigint, gender string, age int, occupation int, zip string, email string, "
+                                     "username string, dataset_user_id bigint")
+    changes = spark.createDataFrame([(1, "profile", big, ["username"], "eve", None, None, None, None, None, None)],
+                                    "seq bigint, op string, id bigint, set_fields array<string>, username string, "
+                                    "email string, gender string, age string, occupation string, zip string, "
+                                    "dataset_user_id string")
+    table, rejects = M.apply_account_changes(accounts, changes)
+    assert [(r.id, r.username, r.dataset_user_id) for r in table.orderBy("id").collect()] == [(2, None, None), (big, "eve", big)]
+    assert rejects.count() == 0

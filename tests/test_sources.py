@@ -28,14 +28,69 @@ def test_ensure_tables_creates_once(spark, tmp_dir):
     assert versioned.ensure_tables(spark, root, {"event_log": EVENT_LOG}) == first
 
 
-def test_topic_batch_reader_and_combined_ratings(spark, sf_small):
-    from reelflow.operators.events import combined_ratings, implicit_ratings
+def test_topic_batch_reader(spark, sf_small):
     from reelflow.sources.topic import read_topic
     from reelflow.tables import table_path
 
     topic = read_topic(spark, table_path(sf_small, "event_messages"))
     assert topic.count() == read_table(spark, sf_small, "event_messages").count()
-    imported = read_table(spark, sf_small, "star_ratings")
-    streamed = implicit_ratings(read_table(spark, sf_small, "event_log")).withColumnRenamed("event_id", "id")
-    both = combined_ratings(imported, streamed)
-    assert both.count() == imported.count() + streamed.count()
+
+
+# Lines and messages made up for the tests below, some of them deliberately broken.
+LINES = "path string, line_no bigint, line binary"
+
+
+def test_combined_ratings_keep_repeats_and_use_seconds(spark):
+    from reelflow.operators.events import combined_ratings
+    from reelflow.sources.dataset_drop import read_dat
+
+    lines = [("d/ratings.dat", i + 1, line) for i, line in enumerate(
+        [b"1::7::5::1700000000", b"1::7::5::1700000000", b"2::8::0::1700000000123", b"x::8::0::1"])]
+    event = '{"user_id": 3, "movie_id": 9, "event_type": "%s", "timestamp": %s}'
+    values = [event % ("click", 1700000001), event % ("click", 1700000001), event % ("watch", 1700000002),
+              event % ("Watch", 1700000002), event % ("watch", 1700000002000), event % ("watch", 5) + " oops"]
+    messages = [(i, "t", 0, v.encode()) for i, v in enumerate(values)]
+    from pyspark.sql import functions as F
+    topic = spark.createDataFrame(messages, "msg_offset bigint, topic string, partition int, value binary")
+    rows = combined_ratings(read_dat(spark.createDataFrame(lines, LINES), "ratings.dat"),
+                            topic.withColumn("broker_ts", F.current_timestamp())).collect()
+    assert sorted(map(tuple, rows)) == [(1, 7, 5, 1700000000), (1, 7, 5, 1700000000), (2, 8, 0, 1700000000),
+                                        (3, 9, 4, 1700000001), (3, 9, 4, 1700000001), (3, 9, 5, 1700000002)]
+
+
+def test_malformed_messages_decode_to_nulls(spark):
+    from pyspark.sql import functions as F
+
+    from reelflow.operators.events import check_event_rows, decode_events
+
+    good = '{"user_id": 1, "movie_id": 2, "event_type": "click", "timestamp": 3}'
+    twice = '{"user_id": 9, "user_id": 1, "movie_id": 2, "event_type": "click", "timestamp": 3}'
+    bad = [good + " oops", good + good, good.replace('"', "'"), "[" + good + "]", good + ', "w": ' + good, good + "] [" + good]
+    rows = [(i, "t", 0, v.encode()) for i, v in enumerate([good, good + " \n", twice, *bad])]
+    messages = (spark.createDataFrame(rows, "msg_offset bigint, topic string, partition int, value binary")
+                .withColumn("broker_ts", F.current_timestamp()))
+    assert [r.reason for r in check_event_rows(messages).orderBy("msg_offset").collect()] == [None] * 3 + ["malformed"] * 6
+    decoded = [tuple(r)[3:] for r in decode_events(messages).orderBy("msg_offset").collect()]
+    assert decoded[0] == decoded[1] == (1, 2, "click", 3) and set(decoded[3:]) == {(None,) * 4}
+
+
+def test_posters_of_wide_and_broken_files(spark):
+    from reelflow.sources.dataset_drop import poster_coverage, read_posters_csv
+
+    header = ",".join([f"c{i}" for i in range(38)] + ["movie_id", "poster_url"]).encode()
+    cells = b"x," * 38
+    lines = [("d/movies.csv", 1, header), ("d/movies.csv", 2, cells + b"1,http://p/1"), ("d/movies.csv", 3, cells + b"2,\xff"),
+             ("d/movies.csv", 4, cells + b"3,\r"), *(("d/movies.dat", i, b"%d::T::War" % i) for i in (1, 2, 3))]
+    table = spark.createDataFrame(lines, LINES)
+    assert sorted((r.movie_id, r.poster_url) for r in read_posters_csv(table).collect()) == [(1, "http://p/1"), (3, None)]
+    assert [tuple(r) for r in poster_coverage(table).collect()] == [("d", 3, 1, 2)]
+
+
+def test_a_second_import_appends_its_ratings(spark, sf_small, tmp_dir):
+    from reelflow.plans.dataset import import_dataset
+
+    root = os.path.join(tmp_dir, "imported")
+    loaded = sum(r.rows_loaded for r in import_dataset(spark, sf_small, root).collect() if r.table_name == "ratings")
+    import_dataset(spark, sf_small, root)
+    ids = sorted(r.id for r in versioned.read_current(spark, root, "star_ratings").collect())
+    assert ids == list(range(1, 2 * loaded + 1))
