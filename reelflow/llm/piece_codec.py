@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from reelflow.session import ship_package
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of text that are split into words at a time, and of distinct words that are indexed at a time.
-CHUNK_CHARS, INDEX_CHARS = 2_000_000, 500_000
+CHUNK_CHARS, INDEX_CHARS = 1_000_000, 250_000
+#: Words whose ids a task keeps.
+KNOWN_WORDS = 250_000
 #: Words over this length are relaxed one by one, with a heap.
 LONG_WORD = 100
 
@@ -71,10 +74,13 @@ class PieceModel:
         self.octets = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
                        else p.replace(SPACE, " ").encode() for i, p in enumerate(map(model.id_to_piece, range(size)))]
 
+        self.known: dict[str, int] = {}
+        self.ids_of_known, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
     def lattice(self, codes: np.ndarray) -> np.ndarray:
         """Piece that starts at each position with each length, or -1."""
         depth = self.longest + 1
-        order = suffix_array(codes, depth)
+        order = suffix_array(codes, self.longest)
         padded = np.append(codes, np.zeros(depth, codes.dtype))
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, depth)[order]
         suffixes = np.ascontiguousarray(suffixes).view(f"<U{depth}").ravel()
@@ -159,15 +165,29 @@ class PieceModel:
                     spelled = SPACE + text.replace(" ", SPACE)
                     words += _WORDS.findall(spelled)
                 ends.append(len(words))
-            rows = {word: i for i, word in enumerate(dict.fromkeys(words))}
-            parts = [self.encode_words(part) for part in _chunks(list(rows), INDEX_CHARS)]
-            ids = np.concatenate([np.empty(0, np.int32), *(p[0] for p in parts)])
-            counts = np.concatenate([np.empty(0, np.int64), *(p[1] for p in parts)])
-            first = np.cumsum(counts) - counts
-            used = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-            sizes = counts[used]
-            at = np.repeat(first[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            yield ids[at], np.append(0, np.cumsum(sizes))[ends]
+            rows, known, starts = self._look_up(words)
+            first = starts[rows]
+            sizes = starts[rows + 1] - first
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            yield known[at], np.append(0, np.cumsum(sizes))[ends]
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of each word, all rows' ids on end, and where each row's begin.
+
+        The first ``KNOWN_WORDS`` words stay for later texts; others are encoded as they come.
+        """
+        rows = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(rows < 0)
+        absent = list(map(words.__getitem__, missing.tolist()))
+        new = {word: len(self.starts) - 1 + i for i, word in enumerate(dict.fromkeys(absent))}
+        rows[missing] = np.fromiter(map(new.__getitem__, absent), np.int64, len(absent))
+        parts = [self.encode_words(part) for part in _chunks(list(new), INDEX_CHARS)]
+        ids = np.concatenate([self.ids_of_known, *(p[0] for p in parts)])
+        starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate([self.starts[:0], *(p[1] for p in parts)])))
+        if len(starts) <= KNOWN_WORDS:
+            self.known.update(new)
+            self.ids_of_known, self.starts = ids, starts
+        return rows, ids, starts
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of ids; the space that encoding puts first goes."""
@@ -187,6 +207,13 @@ def _chunks(texts: list[str], chars: int) -> Iterator[list[str]]:
         yield group
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 @cache
 def piece_model(path: str) -> PieceModel:
     """The model of a file, loaded once per process."""
@@ -204,7 +231,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(path)
-        for batch in batches:
+        for batch in _parts(batches):
             row = 0
             for ids, ends in pieces.encode([t or "" for t in batch.column(1).to_pylist()]):
                 yield pa.RecordBatch.from_arrays([
@@ -224,7 +251,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(path)
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [pieces.decode(ids.as_py()) if ids.is_valid else None for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=["doc_id", "piece_ids", "text"])
