@@ -15,9 +15,3 @@ def dot(a: Column, b: Column) -> Column:
     """Sum of element products, each element widened to double first."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
                        F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared element differences, in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
-                       F.lit(0.0).cast("double"), lambda acc, v: acc + v)

@@ -76,12 +76,6 @@ class BatchSink:
             return spark.createDataFrame([], schema)
         return self.read_batch(spark, name, schema, ids[-1])
 
-    def batch_log(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.json(self.table_path(COMMITS))
-        except AnalysisException:
-            return spark.createDataFrame([], "batch_id long")
-
 
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
