@@ -11,204 +11,30 @@ title and genres are complete, and the last valid value of every field are
 all minima and ``max_by`` values per film, so a film with many edits costs
 partial aggregates, not one long task.
 
-Account edits also interact through usernames and e-mails, so they are
-applied in order, but only over a bounded working set:
-
-1. The edit batch is cleaned and validated with column expressions
-   (``clean_users``).
-2. Only the table rows an edit can touch are fetched: rows whose id an
-   edit names, rows holding a username or e-mail an edit names, and the few
-   largest ids that decide the next free id.
-3. The edits of a chunk (at most ``CHUNK`` edits) and their working set
-   meet in one cogroup task that applies the rules in order.  Chunks run
-   in ``seq`` order, each against the table produced by the previous one.
-4. The new table is the old one minus the touched ids plus the upserted
-   rows: an anti-join and a union over the whole table.
+Account edits also depend on each other through usernames, e-mails and the
+ids of new accounts.  Their verdicts are settled in rounds (``_settled``):
+each round judges every edit at once against the earlier edits that the
+round before accepted.  A verdict depends on earlier edits only, so every
+round makes at least one more edit final, and verdicts that a round leaves
+unchanged are those of applying the edits one by one.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from reelflow.functions.hashing import seeded_bucket
 from reelflow.operators.catalog import ACCOUNT_COLUMNS, FILM_COLUMNS, FILM_TEXT_FIELDS, clean_movies, clean_users
-from reelflow.operators.ranking import number_rows, top_k
-from reelflow.session import ship_package, work_root
+from reelflow.operators.ranking import number_rows
+from reelflow.session import work_root
 
-CHUNK = 100_000
 # Sign-ups link to a random dataset user in 1..DATASET_USERS.
 DATASET_USERS = 6040
-ACCOUNT_FIELDS = ["username", "email", "gender", "age", "occupation", "zip", "dataset_user_id"]
-
-
-class _TopIds:
-    """Existing ids near the top of the key range, enough to know the maximum."""
-
-    def __init__(self, ids):
-        self.ids = set(int(i) for i in ids)
-
-    def add(self, i):
-        self.ids.add(i)
-
-    def remove(self, i):
-        self.ids.discard(i)
-
-    def next_id(self):
-        return (max(self.ids) if self.ids else 0) + 1
-
-
-def _seeded_dataset_user(seed: int, email: str) -> int:
-    digest = hashlib.md5(f"{seed}:{email}".encode("utf-8")).hexdigest()
-    return int(digest[:15], 16) % DATASET_USERS + 1
-
-
-class _Unique:
-    """Which current accounts hold each username and e-mail."""
-
-    FIELDS = ("username", "email")
-
-    def __init__(self, rows: dict[int, dict]):
-        self.index = {f: {} for f in self.FIELDS}
-        for i, r in rows.items():
-            self.add(i, r)
-
-    def add(self, i, row):
-        for f in self.FIELDS:
-            if row.get(f) is not None:
-                self.index[f].setdefault(row[f], set()).add(i)
-
-    def remove(self, i, row):
-        for f in self.FIELDS:
-            if row.get(f) is not None:
-                self.index[f].get(row[f], set()).discard(i)
-
-    def taken(self, field, value, exclude=None) -> bool:
-        return any(i != exclude for i in self.index[field].get(value, ()))
-
-
-def _fold_accounts(changes: list[dict], rows: dict[int, dict], top: _TopIds, seed: int):
-    rejects, touched = [], set()
-    unique = _Unique(rows)
-    for ch in changes:
-        op, seq = ch["op"], ch["seq"]
-        listed = set(ch["set_fields"] or [])
-        if op in ("insert", "register"):
-            if not ch["valid"]:
-                rejects.append((seq, ch["reason"]))
-                continue
-            if op == "insert" and unique.taken("username", ch["username"]):
-                rejects.append((seq, "username_taken"))
-                continue
-            if unique.taken("email", ch["email"]):
-                rejects.append((seq, "email_taken"))
-                continue
-            new_id = top.next_id()
-            row = {f: ch[f] for f in ACCOUNT_FIELDS}
-            if op == "register":
-                row["dataset_user_id"] = _seeded_dataset_user(seed, ch["email"])
-            rows[new_id] = row
-            unique.add(new_id, row)
-            top.add(new_id)
-            touched.add(new_id)
-        elif op in ("update", "profile"):
-            target = ch["id"]
-            if target is None or int(target) not in rows:
-                rejects.append((seq, "unknown_id"))
-                continue
-            if not ch["valid"]:
-                rejects.append((seq, ch["reason"]))
-                continue
-            target = int(target)
-            fields = ["username"] if op == "profile" else ACCOUNT_FIELDS
-            patched = dict(rows[target])
-            for f in fields:
-                if f in listed:
-                    patched[f] = ch[f]
-            if "username" in listed and patched["username"] is not None and \
-                    unique.taken("username", patched["username"], exclude=target):
-                rejects.append((seq, "username_taken"))
-                continue
-            unique.remove(target, rows[target])
-            rows[target] = patched
-            unique.add(target, patched)
-            touched.add(target)
-        elif op == "delete":
-            target = ch["id"]
-            if target is None or int(target) not in rows:
-                rejects.append((seq, "unknown_id"))
-                continue
-            target = int(target)
-            unique.remove(target, rows[target])
-            del rows[target]
-            top.remove(target)
-            touched.add(target)
-        else:
-            rejects.append((seq, "unknown_op"))
-    return rejects, touched
-
-
-def _out_schema(fields: list[T.StructField]) -> T.StructType:
-    return T.StructType([T.StructField("action", T.StringType()), T.StructField("seq", T.LongType()),
-                         T.StructField("reason", T.StringType()), T.StructField("id", T.LongType()), *fields])
-
-
-def _apply_chunk(table: DataFrame, changes: DataFrame, value_fields: list[T.StructField], keys: list[str],
-                 fold) -> tuple[DataFrame, DataFrame]:
-    """Apply one chunk of cleaned changes; returns (new table, rejects)."""
-    ship_package(table.sparkSession)
-    value_names = [f.name for f in value_fields]
-    cols = ["id", *value_names]
-    ids = changes.where(F.col("id").isNotNull()).select("id")
-    wanted = [table.join(ids, "id", "left_semi")]
-    for key in keys:
-        vals = changes.where(F.col(key).isNotNull()).select(key).distinct()
-        wanted.append(table.join(vals, key, "left_semi"))
-    touched = wanted[0]
-    for extra in wanted[1:]:
-        touched = touched.unionByName(extra)
-    touched = touched.select(*cols).distinct()
-    n_deletes = changes.where(F.col("op") == "delete").count()
-    top_ids = top_k(table.select("id"), [F.desc("id")], n_deletes + 1).select("id")
-    base = (touched.withColumn("_role", F.lit("row"))
-            .unionByName(top_ids.withColumn("_role", F.lit("top")), allowMissingColumns=True)
-            .withColumn("_chunk", F.lit(0)))
-    work = changes.withColumn("_chunk", F.lit(0))
-    schema = _out_schema(value_fields)
-
-    def run(edits: pa.Table, base_rows: pa.Table) -> pa.Table:
-        stored = base_rows.to_pylist()
-        rows = {r["id"]: {f: r[f] for f in value_names} for r in stored if r["_role"] == "row"}
-        top = _TopIds([r["id"] for r in stored])
-        rejects, changed = fold(sorted(edits.to_pylist(), key=lambda e: e["seq"]), rows, top)
-        out = [{"action": "reject", "seq": s, "reason": r} for s, r in rejects]
-        out += [{"action": "upsert", "id": i, **rows[i]} if i in rows else {"action": "delete", "id": i} for i in changed]
-        kinds = [("action", pa.string()), ("seq", pa.int64()), ("reason", pa.string()), ("id", pa.int64())]
-        return pa.Table.from_pylist(out, pa.schema([*kinds, *(base_rows.schema.field(f) for f in value_names)]))
-
-    result = (work.groupBy("_chunk").cogroup(base.groupBy("_chunk")).applyInArrow(run, schema)).checkpoint(eager=True)
-    changed_ids = result.where(F.col("action") != "reject").select("id")
-    upserts = result.where(F.col("action") == "upsert").select(*cols)
-    new_table = table.select(*cols).join(changed_ids, "id", "left_anti").unionByName(upserts)
-    rejects = result.where(F.col("action") == "reject").select("seq", "reason")
-    return new_table, rejects
-
-
-def _apply_in_chunks(table: DataFrame, cleaned: DataFrame, value_fields, keys, fold, chunk: int):
-    numbered = number_rows(cleaned, ["seq"], "_n")
-    total = numbered.count()
-    rejects = None
-    for lo in range(0, total, chunk):
-        part = numbered.where((F.col("_n") > lo) & (F.col("_n") <= lo + chunk)).drop("_n")
-        table, rej = _apply_chunk(table, part, value_fields, keys, fold)
-        table = table.checkpoint(eager=True)
-        rejects = rej if rejects is None else rejects.unionByName(rej)
-    if rejects is None:
-        rejects = cleaned.sparkSession.createDataFrame([], "seq bigint, reason string")
-    return table, rejects
+ACCOUNT_FIELDS = [c for c in ACCOUNT_COLUMNS if c != "id"]
+# Running totals of one key are taken in blocks of this many edits, so a key
+# that most edits share is worked on by several tasks.
+EDITS_PER_BLOCK = 100_000
 
 
 def _cleaned_film_changes(changes: DataFrame) -> DataFrame:
@@ -340,22 +166,158 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     return table, rejects
 
 
-def apply_account_changes(accounts: DataFrame, changes: DataFrame, seed: int = 42,
-                          chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
-    """The accounts table after the edits, and the rejected edits (``seq, reason``)."""
+def _creates() -> Column:
+    return F.col("op").isin("insert", "register")
+
+
+def _sets(field: str) -> Column:
+    """Whether an edit, once accepted, writes ``field``."""
+    writers = ["update", "profile"] if field == "username" else ["update"]
+    return _creates() | (F.col("op").isin(writers) & _listed_col(field))
+
+
+def _with_earlier(rows: DataFrame, keys: list[str], sums: dict[str, Column],
+                  latest: dict[str, Column] | None = None) -> DataFrame:
+    """Add what the earlier rows (smaller ``_n``) of each row's key amount to.
+
+    ``sums`` are added up; of ``latest``, structs that start with ``_n``, the
+    last one that is not NULL is taken.  Each block of rows is totalled by
+    itself and continues from the totals of the blocks before it.
+    """
+    latest = latest or {}
+    parts = {**{name: F.sum(c) for name, c in sums.items()}, **{name: F.max(c) for name, c in latest.items()}}
+    inside = Window.partitionBy(*keys, "_block").orderBy("_n").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "_block").agg(*[c.alias(f"_t_{name}") for name, c in parts.items()])
+    carried = totals.select(*keys, "_block", *[F.sum(f"_t_{name}").over(blocks).alias(f"_c_{name}") for name in sums],
+                            *[F.max(f"_t_{name}").over(blocks).alias(f"_c_{name}") for name in latest])
+    both = rows.withColumns({name: c.over(inside) for name, c in parts.items()}).join(carried, [*keys, "_block"], "left")
+    return both.withColumns({
+        **{name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_c_{name}", F.lit(0)) for name in sums},
+        **{name: F.greatest(name, f"_c_{name}") for name in latest}}).drop(*[f"_c_{name}" for name in parts])
+
+
+def _with_stored(edits: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the stored account each edit names and how many stored accounts hold its username and e-mail."""
+    named = (accounts.join(edits.select("id"), "id", "left_semi").dropDuplicates(["id"])
+             .select("id", F.lit(True).alias("_stored"), F.col("username").alias("_username0"),
+                     F.col("email").alias("_email0")))
+    out = edits.join(named, "id", "left")
+    for field in ("username", "email"):
+        holders = (accounts.join(edits.select(field), field, "left_semi")
+                   .groupBy(field).agg(F.count(F.lit(1)).alias(f"_{field}_holders")))
+        out = out.join(holders, field, "left")
+    return out
+
+
+def _judged(edits: DataFrame, top: int) -> DataFrame:
+    """Judge every edit (``why``: NULL if accepted) against the earlier edits that ``why`` accepts so far.
+
+    Also sets ``target``, the account an edit works on, and ``_made``, the
+    number of accounts created before it.
+    """
+    ok = F.col("why").isNull()
+    made = _with_earlier(edits.drop("target", "_made"), [], {"_made": F.when(ok & _creates(), 1).otherwise(0)})
+    rows = made.withColumn("target", F.when(~_creates(), F.col("id")).when(ok, F.col("_made") + top + 1))
+    rows = _with_earlier(
+        rows, ["target"],
+        {"_lives": F.when(ok & _creates(), 1).when(ok & (F.col("op") == "delete"), -1).otherwise(0)},
+        {f"_{f}": F.when(ok & _sets(f), F.struct("_n", F.col(f).alias("v"))) for f in ("username", "email")})
+    alive = F.coalesce(F.col("_stored").cast("int"), F.lit(0)) + F.col("_lives") > 0
+    rows = rows.withColumns({"_alive": ~_creates() & alive, **{
+        f"_{f}": F.when(~_creates(), F.coalesce(F.col(f"_{f}.v"), F.col(f"_{f}0"))) for f in ("username", "email")}})
+
+    # Who holds a name changes where an edit takes it up or gives it up.
+    def moves(field: str) -> list[Column]:
+        gives_up = ok & (_sets(field) | (F.col("op") == "delete"))
+        return [F.struct(F.lit(field).alias("field"), F.col(field).alias("value"),
+                         F.when(ok & _sets(field), 1).otherwise(0).alias("move"), F.lit(True).alias("asks")),
+                F.struct(F.lit(field).alias("field"), F.when(gives_up, F.col(f"_{field}")).alias("value"),
+                         F.lit(-1).alias("move"), F.lit(False).alias("asks"))]
+
+    held = (rows.select("_n", "_block", F.inline(F.array(*moves("username"), *moves("email"))))
+            .where(F.col("value").isNotNull()))
+    held = (_with_earlier(held, ["field", "value"], {"holders": F.col("move")}).where("asks")
+            .groupBy("_n").agg(*[F.max(F.when(F.col("field") == f, F.col("holders"))).alias(f"_{f}_moved")
+                                 for f in ("username", "email")]))
+    rows = rows.join(held, "_n", "left")
+
+    def taken(field: str) -> Column:
+        own = F.when(F.col("_alive") & (F.col(f"_{field}") == F.col(field)), 1).otherwise(0)
+        return F.coalesce(f"_{field}_holders", F.lit(0)) + F.coalesce(f"_{field}_moved", F.lit(0)) - own > 0
+
+    changes = F.col("op").isin("update", "profile")
+    why = (F.when(~(_creates() | changes | (F.col("op") == "delete")), F.lit("unknown_op"))
+           .when(~_creates() & ~F.col("_alive"), F.lit("unknown_id"))
+           .when(~F.col("valid"), F.col("reason"))
+           .when(((F.col("op") == "insert") | (changes & _listed_col("username"))) & taken("username"),
+                 F.lit("username_taken"))
+           .when(_creates() & taken("email"), F.lit("email_taken")))
+    return rows.select(*[c for c in edits.columns if c not in ("why", "target", "_made", "_was")],
+                       "target", "_made", F.col("why").alias("_was"), why.alias("why"))
+
+
+def _settled(edits: DataFrame, top: int) -> DataFrame:
+    """The edits with their final verdicts."""
+    while True:
+        edits = _judged(edits, top).checkpoint()
+        if edits.where(F.col("why").isNull() != F.col("_was").isNull()).isEmpty():
+            return edits
+
+
+def _first_reuse(edits: DataFrame, top: int) -> int | None:
+    """``_n`` of the first new account that takes an id again because the largest one was deleted."""
+    accepted = edits.where(F.col("why").isNull())
+    freed = accepted.where((F.col("op") == "delete") & (F.col("target") == F.col("_made") + top)).agg(F.min("_n")).first()[0]
+    if freed is None:
+        return None
+    return accepted.where(_creates() & (F.col("_n") > freed)).agg(F.min("_n")).first()[0]
+
+
+def _accounts_after(accounts: DataFrame, edits: DataFrame, top: int) -> DataFrame:
+    """The accounts after the accepted edits: every field has the value written last."""
+    last = edits.where(F.col("why").isNull()).groupBy("target").agg(
+        F.max(F.col("op") == "delete").alias("_gone"),
+        *[F.max(F.when(_sets(f), F.struct("_n", F.col(f).alias("v")))).alias(f"_{f}") for f in ACCOUNT_FIELDS])
+    kept = accounts.join(last.withColumnRenamed("target", "id"), "id", "left").where(~F.coalesce("_gone", F.lit(False)))
+    new = last.where((F.col("target") > top) & ~F.col("_gone"))
+    return (kept.select("id", *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f)
+                                for f in ACCOUNT_FIELDS])
+            .unionByName(new.select(F.col("target").alias("id"), *[F.col(f"_{f}.v").alias(f) for f in ACCOUNT_FIELDS])))
+
+
+def _cleaned_account_changes(changes: DataFrame, seed: int) -> DataFrame:
     cleaned = clean_users(changes)
+    kinds = {f.name: f.dataType for f in cleaned.schema.fields}
     others = changes.where(~F.col("op").isin("insert", "register", "update", "profile")).select(
-        "seq", "op", "set_fields", *[F.lit(None).cast(t).alias(f) for f, t in
-                                     [("username", "string"), ("email", "string"), ("gender", "string"),
-                                      ("age", "int"), ("occupation", "int"), ("zip", "string"),
-                                      ("dataset_user_id", "bigint")]],
+        "seq", "op", "set_fields", *[F.lit(None).cast(kinds[f]).alias(f) for f in ACCOUNT_FIELDS],
         F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-    cleaned = cleaned.unionByName(others).join(changes.select("seq", "id"), "seq")
-    schema = {f.name: f for f in accounts.schema.fields}
-    value_fields = [schema[c] for c in ACCOUNT_COLUMNS if c != "id"]
+    linked = F.when(F.col("op") == "register", seeded_bucket(seed, DATASET_USERS, F.col("email")) + 1)
+    return (cleaned.unionByName(others).join(changes.select("seq", "id"), "seq")
+            .withColumn("dataset_user_id", F.coalesce(linked, F.col("dataset_user_id"))))
 
-    def fold(chs, rows, top):
-        return _fold_accounts(chs, rows, top, seed)
 
-    return _apply_in_chunks(accounts.select(*ACCOUNT_COLUMNS), cleaned, value_fields, ["username", "email"], fold,
-                            chunk)
+def apply_account_changes(accounts: DataFrame, changes: DataFrame, seed: int = 42,
+                          block: int = EDITS_PER_BLOCK) -> tuple[DataFrame, DataFrame]:
+    """The accounts table after the edits, and the rejected edits (``seq, reason``).
+
+    All edits are applied at once.  Only where the largest id is deleted and a
+    new account takes it again do the edits from there on start from the table
+    before them.
+    """
+    table = accounts.select(*ACCOUNT_COLUMNS)
+    edits = (number_rows(_cleaned_account_changes(changes, seed), ["seq"], "_n")
+             .withColumn("_block", F.floor(F.col("_n") / block)))
+    rejects = None
+    while True:
+        top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        start = _with_stored(edits, table).withColumn("why", F.when(~F.col("valid"), F.col("reason")))
+        settled = _settled(start.checkpoint(), top)
+        stop = _first_reuse(settled, top)
+        batch = settled if stop is None else settled.where(F.col("_n") < stop)
+        table = _accounts_after(table, batch, top)
+        rejected = batch.where(F.col("why").isNotNull()).select("seq", F.col("why").alias("reason"))
+        rejects = rejected if rejects is None else rejects.unionByName(rejected)
+        if stop is None:
+            return table, rejects
+        table, edits = table.checkpoint(), edits.where(F.col("_n") >= stop)

@@ -202,15 +202,16 @@ def brute_accounts(accounts: pd.DataFrame, changes: pd.DataFrame) -> tuple[dict[
     return table, registered
 
 
-@pytest.mark.parametrize("folder", ["sf_small", "sf_medium", "odd_dir"])
-def test_account_changes_match_sequential_rules(spark, request, folder):
+@pytest.mark.parametrize("folder, block", [("sf_small", 4), ("sf_medium", M.EDITS_PER_BLOCK), ("odd_dir", 7)])
+def test_account_changes_match_sequential_rules(spark, request, folder, block):
     data_dir = request.getfixturevalue(folder)
     accounts = read_table(spark, data_dir, "accounts")
     changes = read_table(spark, data_dir, "account_changes")
-    got, _ = M.apply_account_changes(accounts, changes)
+    got, _ = M.apply_account_changes(accounts, changes, block=block)
     want, registered = brute_accounts(accounts.toPandas(), changes.toPandas())
-    got_rows = {r["id"]: r.asDict() for r in got.collect()}
-    assert set(got_rows) == set(want)
+    collected = got.collect()
+    assert sorted(r["id"] for r in collected) == sorted(want)
+    got_rows = {r["id"]: r.asDict() for r in collected}
     for i, row in want.items():
         for c, v in row.items():
             if c == "dataset_user_id" and i in registered:
@@ -285,3 +286,38 @@ def test_large_account_ids_stay_exact(spark):
     table, rejects = M.apply_account_changes(accounts, changes)
     assert [(r.id, r.username, r.dataset_user_id) for r in table.orderBy("id").collect()] == [(2, None, None), (big, "eve", big)]
     assert rejects.count() == 0
+
+
+def test_account_edits_that_depend_on_each_other(spark):
+    fields = ["username", "email"]
+    accounts = spark.createDataFrame(
+        [(1, None, None, None, None, "a@x.org", "ann", None), (2, None, None, None, None, "b@x.org", "bob", None)],
+        "id bigint, gender string, age int, occupation int, zip string, email string, username string, "
+        "dataset_user_id bigint")
+    edits = [
+        ("profile", 1, ["username"], "bob", None),    # taken by 2
+        ("profile", 2, ["username"], "cy", None),     # frees "bob"
+        ("profile", 1, ["username"], "bob", None),    # free now; frees "ann"
+        ("insert", None, fields, "ann", "c@x.org"),   # account 3
+        ("insert", None, fields, "ann", "d@x.org"),   # taken by 3, so no account 4 yet
+        ("profile", 4, ["username"], "dee", None),    # unknown
+        ("insert", None, fields, "dan", "d@x.org"),   # account 4
+        ("profile", 4, ["username"], "dan", None),    # keeps its own name
+        ("delete", 4, [], None, None),
+        ("delete", 3, [], None, None),
+        ("insert", None, fields, "dan", "c@x.org"),   # takes id 3 again
+        ("update", 3, ["email"], None, "a@x.org"),    # updates may share an e-mail
+        ("insert", None, fields, "eve", "c@x.org"),   # account 4 again
+        ("insert", None, fields, "fay", "a@x.org"),   # taken by 1 and 3
+        ("rename", 1, ["username"], "gil", None),
+    ]
+    changes = spark.createDataFrame(
+        [(n, op, i, listed, name, mail, None, None, None, None, None) for n, (op, i, listed, name, mail) in enumerate(edits, 1)],
+        "seq bigint, op string, id bigint, set_fields array<string>, username string, email string, gender string, "
+        "age string, occupation string, zip string, dataset_user_id string")
+    for block in (2, M.EDITS_PER_BLOCK):
+        table, rejects = M.apply_account_changes(accounts, changes, block=block)
+        assert sorted((r.id, r.username, r.email) for r in table.collect()) == [
+            (1, "bob", "a@x.org"), (2, "cy", "b@x.org"), (3, "dan", "a@x.org"), (4, "eve", "c@x.org")]
+        assert sorted(map(tuple, rejects.collect())) == [
+            (1, "username_taken"), (5, "username_taken"), (6, "unknown_id"), (14, "email_taken"), (15, "unknown_op")]
