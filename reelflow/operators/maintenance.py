@@ -226,6 +226,7 @@ def _judged(edits: DataFrame, top: int) -> DataFrame:
     alive = F.coalesce(F.col("_stored").cast("int"), F.lit(0)) + F.col("_lives") > 0
     rows = rows.withColumns({"_alive": ~_creates() & alive, **{
         f"_{f}": F.when(~_creates(), F.coalesce(F.col(f"_{f}.v"), F.col(f"_{f}0"))) for f in ("username", "email")}})
+    rows = rows.persist()  # read three times below
 
     # Who holds a name changes where an edit takes it up or gives it up.
     def moves(field: str) -> list[Column]:
@@ -240,7 +241,6 @@ def _judged(edits: DataFrame, top: int) -> DataFrame:
     held = (_with_earlier(held, ["field", "value"], {"holders": F.col("move")}).where("asks")
             .groupBy("_n").agg(*[F.max(F.when(F.col("field") == f, F.col("holders"))).alias(f"_{f}_moved")
                                  for f in ("username", "email")]))
-    rows = rows.join(held, "_n", "left")
 
     def taken(field: str) -> Column:
         own = F.when(F.col("_alive") & (F.col(f"_{field}") == F.col(field)), 1).otherwise(0)
@@ -253,14 +253,17 @@ def _judged(edits: DataFrame, top: int) -> DataFrame:
            .when(((F.col("op") == "insert") | (changes & _listed_col("username"))) & taken("username"),
                  F.lit("username_taken"))
            .when(_creates() & taken("email"), F.lit("email_taken")))
-    return rows.select(*[c for c in edits.columns if c not in ("why", "target", "_made", "_was")],
-                       "target", "_made", F.col("why").alias("_was"), why.alias("why"))
+    judged = rows.join(held, "_n", "left").select(
+        *[c for c in edits.columns if c not in ("why", "target", "_made", "_was")],
+        "target", "_made", F.col("why").alias("_was"), why.alias("why")).checkpoint()
+    rows.unpersist()
+    return judged
 
 
 def _settled(edits: DataFrame, top: int) -> DataFrame:
     """The edits with their final verdicts."""
     while True:
-        edits = _judged(edits, top).checkpoint()
+        edits = _judged(edits, top)
         if edits.where(F.col("why").isNull() != F.col("_was").isNull()).isEmpty():
             return edits
 

@@ -113,30 +113,36 @@ def _with_all_types(events: DataFrame) -> DataFrame:
     return events.withColumn("event_type", F.explode(F.array(F.col("event_type"), F.lit(None).cast("string"))))
 
 
+TYPE_COUNTS = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
+KEY_COUNTS = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("kind", T.StringType()),
+                           T.StructField("keys", T.LongType())])
+
+
+def _add_up(sink: BatchSink, table: str, schema: T.StructType, counts: DataFrame, batch_id: int) -> None:
+    """Write the totals after this batch: those of the previous one plus ``counts`` (the last column)."""
+    spark = counts.sparkSession
+    if sink.committed(spark, batch_id):
+        return
+    *keys, count = schema.fieldNames()
+    totals = (counts.unionByName(sink.previous(spark, table, schema, batch_id))
+              .groupBy(*keys).agg(F.sum(count).alias(count)))
+    sink.write(table, totals, batch_id)
+    sink.commit(spark, batch_id, {})
+
+
 def event_counts_stream(messages: DataFrame, root: str):
-    """Writer of per-batch event counts per type (and NULL for all types)."""
+    """Writer of event counts per type (and NULL for all types) since the stream began."""
     sink = BatchSink(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sink.committed(spark, batch_id):
-            return
         counts = _with_all_types(accepted(batch)).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-        counts = counts.persist()
-        try:
-            n = counts.count()
-            if n == 0:
-                return
-            sink.write("type_counts", counts, batch_id)
-            sink.commit(spark, batch_id, {"groups": n})
-        finally:
-            counts.unpersist()
+        _add_up(sink, "type_counts", TYPE_COUNTS, counts, batch_id)
 
     return messages.writeStream.foreachBatch(handle)
 
 
 def distinct_keys_stream(messages: DataFrame, root: str):
-    """Writer of first sightings of (type, user) and (type, movie) keys, per batch.
+    """Writer of the number of distinct (type, user) and (type, movie) keys since the stream began.
 
     Streaming deduplication keeps one state entry per distinct key, so the
     state grows with users and movies, not with events.
@@ -149,33 +155,19 @@ def distinct_keys_stream(messages: DataFrame, root: str):
     ).select("event_type", "k.kind", "k.key").dropDuplicates(["event_type", "kind", "key"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sink.committed(spark, batch_id):
-            return
-        fresh = batch.groupBy("event_type", "kind").agg(F.count(F.lit(1)).alias("new_keys")).persist()
-        try:
-            n = fresh.count()
-            if n == 0:
-                return
-            sink.write("new_keys", fresh, batch_id)
-            sink.commit(spark, batch_id, {"groups": n})
-        finally:
-            fresh.unpersist()
+        fresh = batch.groupBy("event_type", "kind").agg(F.count(F.lit(1)).alias("keys"))
+        _add_up(sink, "key_counts", KEY_COUNTS, fresh, batch_id)
 
     return keys.writeStream.foreachBatch(handle)
 
 
 def event_stats(spark: SparkSession, counts_root: str, keys_root: str) -> DataFrame:
     """Current statistics: ``event_type, total_events, unique_users, unique_movies``."""
-    counts = BatchSink(counts_root).read(spark, "type_counts", T.StructType([
-        T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())]))
-    keys = BatchSink(keys_root).read(spark, "new_keys", T.StructType([
-        T.StructField("event_type", T.StringType()), T.StructField("kind", T.StringType()),
-        T.StructField("new_keys", T.LongType())]))
-    totals = counts.groupBy("event_type").agg(F.sum("events").cast("bigint").alias("total_events"))
-    distinct = keys.groupBy("event_type").agg(
-        F.sum(F.when(F.col("kind") == "u", F.col("new_keys"))).cast("bigint").alias("unique_users"),
-        F.sum(F.when(F.col("kind") == "m", F.col("new_keys"))).cast("bigint").alias("unique_movies"))
+    totals = (BatchSink(counts_root).latest(spark, "type_counts", TYPE_COUNTS)
+              .select("event_type", F.col("events").alias("total_events")))
+    keys = BatchSink(keys_root).latest(spark, "key_counts", KEY_COUNTS)
+    distinct = keys.groupBy("event_type").agg(F.max(F.when(F.col("kind") == "u", F.col("keys"))).alias("unique_users"),
+                                              F.max(F.when(F.col("kind") == "m", F.col("keys"))).alias("unique_movies"))
     joined = totals.join(distinct, totals["event_type"].eqNullSafe(distinct["event_type"]), "left")
     return joined.select(totals["event_type"], "total_events",
                          F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"),
@@ -205,11 +197,11 @@ def trending_stream(messages: DataFrame, films: DataFrame, root: str, limit: int
         if sink.committed(spark, batch_id):
             return
         changed = batch.select(F.col("movie_id").cast("bigint").alias("id"), "view_count").join(catalog, "id")
-        previous = sink.latest(spark, "trending", TRENDING_ROWS, before=batch_id).select("id", "title", "view_count")
+        previous = sink.previous(spark, "trending", TRENDING_ROWS, batch_id).select("id", "title", "view_count")
         kept = previous.join(changed.select("id"), "id", "left_anti")
         top = top_k(changed.unionByName(kept), [F.desc("view_count"), F.asc("id")], limit)
         sink.write("trending", top.select(F.col("rank").cast("int"), "id", "title", "view_count"), batch_id)
-        sink.commit(spark, batch_id, {"rows": 1})
+        sink.commit(spark, batch_id, {"rows": limit})
 
     return counts.writeStream.outputMode("update").foreachBatch(handle)
 
@@ -265,6 +257,8 @@ FEED_ROWS = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("movie_title", T.StringType()),
     T.StructField("event_type", T.StringType()),
 ])
+
+
 def feed_order() -> list[Column]:
     """Newest first: event time, then broker time, partition and offset."""
     return [F.desc("event_timestamp"), F.desc("broker_ts"), F.desc("partition"), F.desc("msg_offset")]
@@ -285,16 +279,10 @@ def activity_feed_stream(messages: DataFrame, films: DataFrame, root: str, limit
         spark = batch.sparkSession
         if sink.committed(spark, batch_id):
             return
-        prior = sink.latest(spark, "feed", FEED_ROWS, before=batch_id)
+        prior = sink.previous(spark, "feed", FEED_ROWS, batch_id)
         candidates = top_k(batch, feed_order(), limit).drop("rank").unionByName(prior)
-        feed = top_k(candidates, feed_order(), limit).drop("rank").persist()
-        try:
-            if feed.count() == 0:
-                return
-            sink.write("feed", feed, batch_id)
-            sink.commit(spark, batch_id, {"rows": feed.count()})
-        finally:
-            feed.unpersist()
+        sink.write("feed", top_k(candidates, feed_order(), limit).drop("rank"), batch_id)
+        sink.commit(spark, batch_id, {"rows": limit})
 
     return events.writeStream.foreachBatch(handle)
 

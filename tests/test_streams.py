@@ -127,7 +127,7 @@ def test_rejects_keep_the_reason(spark, tmp_dir):
     rej = {r.msg_offset: r.reason for r in BatchSink(f"{state}/tables").read(spark, "rejects", S.REJECT_ROWS).collect()}
     assert rej == {1: "malformed", 2: "null_user_id", 3: "timestamp_out_of_range", 4: "event_type_too_long",
                    5: "null_event_type", 6: "malformed"}
-    counts = [json.loads(line) for f in glob.glob(f"{state}/tables/_batches/*/*.json") for line in open(f)]
+    counts = [json.loads(line) for f in glob.glob(f"{state}/tables/_batches/*/*/*.json") for line in open(f)]
     assert counts == [{"accepted": 1, "rejected": 6, "committed_at": counts[0]["committed_at"]}]
 
 
@@ -148,3 +148,27 @@ def test_trending_stream_over_many_batches_equals_batch_counts(spark, sf_small,
                                          f"{state2}/tables"), f"{state2}/checkpoint")
     feed = [tuple(r) for r in S.activity_feed(spark, f"{state2}/tables").orderBy("rank").collect()]
     assert feed == [tuple(r) for r in P.stream_activity_feed(spark, sf_small).orderBy("rank").collect()]
+
+
+def test_new_checkpoint_adds_to_existing_output(spark, tmp_dir):
+    # Made-up messages: two topics written into the same event log by separate queries.
+    value = b'{"user_id": %d, "movie_id": 2, "event_type": "click", "timestamp": 1700000000}'
+    root = os.path.join(tmp_dir, "tables")
+    for name, users in [("old", [1, 2]), ("new", [3, 4, 5])]:
+        topic = os.path.join(tmp_dir, name)
+        rows = [(i, name, 0, None, value % u) for i, u in enumerate(users)]
+        spark.createDataFrame(rows, EVENT_MESSAGES).withColumn("broker_ts", F.current_timestamp()).write.parquet(topic)
+        run_available(S.event_log_stream(read_topic_stream(spark, topic), root), os.path.join(tmp_dir, f"checkpoint-{name}"))
+    log = BatchSink(root).read(spark, "event_log", S.EVENT_LOG_ROWS)
+    assert sorted(r.user_id for r in log.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_statistics_add_up_over_batches(spark, sf_small, tmp_dir):
+    topic = os.path.join(tmp_dir, "topic")
+    _write_topic_files(spark, read_table(spark, sf_small, "event_messages"), topic, 4)
+    for writer, name in [(S.event_counts_stream, "counts"), (S.distinct_keys_stream, "keys")]:
+        run_available(writer(read_topic_stream(spark, topic + "/*", max_files_per_trigger=1), f"{tmp_dir}/{name}"),
+                      f"{tmp_dir}/checkpoint-{name}")
+    got = S.event_stats(spark, f"{tmp_dir}/counts", f"{tmp_dir}/keys").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        map(tuple, P.stream_event_stats(spark, sf_small).collect()), key=repr)
