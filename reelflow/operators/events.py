@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.eventjson import with_decoded
 from reelflow.functions.timefmt import epoch_seconds, normalize_epoch_seconds
-from reelflow.operators.partitioning import spread
 from reelflow.operators.ranking import number_rows
 
 MESSAGE_KEY = ["topic", "partition", "msg_offset"]
@@ -33,7 +32,7 @@ FIELDS = ["user_id", "movie_id", "event_type", "timestamp"]
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Raw messages -> ``topic, partition, msg_offset`` and the four typed fields."""
-    return with_decoded(spread(messages.select(*MESSAGE_KEY, "value"))).select(*MESSAGE_KEY, *FIELDS)
+    return with_decoded(messages.select(*MESSAGE_KEY, "value")).select(*MESSAGE_KEY, *FIELDS)
 
 
 def rejection_reason() -> Column:
@@ -56,7 +55,7 @@ def checked_events(messages: DataFrame) -> DataFrame:
 
     Keeps ``broker_ts`` so that callers can order or stamp events.
     """
-    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    decoded = with_decoded(messages.select(*MESSAGE_KEY, "broker_ts", "value"))
     return decoded.withColumn("reason", rejection_reason()).drop("value", "json_keys", "json_object")
 
 
@@ -140,7 +139,7 @@ def admit_events(messages: DataFrame) -> DataFrame:
               .when(~F.array_contains(keys, "user_id"), F.lit("no_user_id"))
               .when(~F.array_contains(keys, "movie_id"), F.lit("no_movie_id")))
     ok = F.col("reason").isNull()
-    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    decoded = with_decoded(messages.select(*MESSAGE_KEY, "broker_ts", "value"))
     return (decoded.withColumn("reason", reason)
             .select(*MESSAGE_KEY, ok.alias("admitted"), "reason",
                     F.when(ok, F.col("user_id")).alias("user_id"),

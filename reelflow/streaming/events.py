@@ -25,7 +25,6 @@ from reelflow.functions.eventjson import with_decoded
 from reelflow.functions.timefmt import as_timestamp, clock_text
 from reelflow.operators.events import (FEEDBACK_WEIGHTS, MESSAGE_KEY, feedback_rating, message_id, rejection_reason,
                                        to_event_log)
-from reelflow.operators.partitioning import spread
 from reelflow.operators.ranking import top_k
 from reelflow.streaming.sink import BatchSink
 
@@ -48,7 +47,7 @@ REJECT_ROWS = T.StructType([
 
 def checked(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields and the first failed rule (``reason``)."""
-    decoded = with_decoded(spread(messages.select(*MESSAGE_KEY, "broker_ts", "value")))
+    decoded = with_decoded(messages.select(*MESSAGE_KEY, "broker_ts", "value"))
     return decoded.withColumn("reason", rejection_reason()).drop("json_keys", "json_object")
 
 

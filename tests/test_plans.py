@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from reelflow.operators import analytics
+from reelflow.operators import catalog as catalog_operators
 from reelflow.plans import activity, catalog, dataset, events, vectors
+from reelflow.tables import read_table
 
 BATCH_JOBS = {
     "event_type_distribution": activity.event_type_distribution,
@@ -69,6 +72,16 @@ def test_top_k_reports_limit_before_sorting_everything(spark, sf_small, name):
     assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan, name
 
 
+def test_long_reports_limit_before_sorting_everything(spark, sf_small):
+    events, films = read_table(spark, sf_small, "event_log"), read_table(spark, sf_small, "films")
+    analytics.register_sql(events)
+    for report in (analytics.recent_events(events, 5000), analytics.user_history(events, 3, 5000),
+                   catalog_operators.paginate_movies(films, "", page=300),
+                   spark.sql("SELECT * FROM get_recent_events(5000)"), spark.sql("SELECT * FROM get_user_events(3, 5000)")):
+        plan = _plan(report)
+        assert "TakeOrderedAndProject" in plan or "WindowGroupLimit" in plan, plan
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(activity.trending_movies(spark, sf_small))
     assert "ReadSchema: struct<movie_id:bigint>" in plan
@@ -78,7 +91,6 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 
 def test_search_and_fallback_plans_have_no_cross_product(spark, sf_small):
     from reelflow.operators import recommend as R
-    from reelflow.tables import read_table
     users = read_table(spark, sf_small, "user_factors")
     movies = read_table(spark, sf_small, "movie_factors")
     films = read_table(spark, sf_small, "films")
