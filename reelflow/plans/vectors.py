@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.operators import collaborative as C
 from reelflow.operators import events as E
 from reelflow.operators.clustering import assign_cells
 from reelflow.operators import model as M
@@ -33,6 +34,11 @@ def train_factors(spark: SparkSession, data_dir: str, seed: int = M.SEED) -> Dat
     return M.train_factors(_training(spark, data_dir), seed=seed)
 
 
+def tune_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's error on held-out ratings for each vector length."""
+    return M.tune_factors(_training(spark, data_dir))
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.predict_ratings(read_table(spark, data_dir, "star_ratings"), read_table(spark, data_dir, "user_factors"),
                              read_table(spark, data_dir, "movie_factors"))
@@ -69,6 +75,19 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.recommend(nearest_movies(spark, data_dir), read_table(spark, data_dir, "films"))
 
 
+def recommend_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unseen catalog films for every user from what people with the same taste liked."""
+    return C.recommend_collaborative(read_table(spark, data_dir, "star_ratings"), read_table(spark, data_dir, "films"))
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str, start: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Click-through of vector search and of collaborative filtering on the ratings before ``start``."""
+    ratings = C.rated_before(read_table(spark, data_dir, "star_ratings"), start)
+    return C.click_through({"vector": recommend(spark, data_dir),
+                            "collaborative": C.recommend_collaborative(ratings, read_table(spark, data_dir, "films"))},
+                           read_table(spark, data_dir, "event_log"), start)
+
+
 def recommend_with_fallback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the recommendations table of every account and return it."""
     out = out_dir or new_run_dir(spark, "recommendations")
