@@ -3,7 +3,7 @@
 Four formats are found by rule.  Beside them, generous generators propose
 overlapping spans around digits, at signs and assignments.  Boosted trees score
 each by its form and the words before it, and those over a threshold are
-taken, best first, where they overlap no other span.
+taken, longest first, where they overlap no other span.
 """
 
 from __future__ import annotations
@@ -75,41 +75,69 @@ def _at_most_255(digits: str) -> bool:
     return len(significant) < 3 or len(significant) == 3 and significant <= "255"
 
 
-# Generators: a word with a digit or at sign, its value after = or :, and numbers written in groups.
-_MARK = re.compile(r"[0-9@]")
-_SPACE = re.compile(r"\s")
-_GROUPS = re.compile(r"\(?[0-9][0-9()./-]*(?: [0-9(][0-9()./-]*)+")
-_EDGES = "\"'`.,;:!?()[]{}<>*#$%&|"
+# Generators: words with a digit or at sign and long ones, their delimited parts, values after = or :, and numbers
+# written in groups.  Every pattern takes a character run whole or not at all, which keeps long runs linear.
+_WORD = re.compile(r"(?<!\S)(?:[^\s0-9@]*+[0-9@]\S*+|\S{16,}+)")
+_PART = re.compile(r"""[^\s"'`\\,;:=&?|<>(){}\[\]#]++""")
+_SEGMENT = re.compile(r"""[^\s"'`\\,;:=&?|<>(){}\[\]#/@]++""")
+_ASSIGN = r"[=:](?<![=:][=:])[=:]*+>?[ \t]*+"
+_VALUE = re.compile(_ASSIGN + r"""[\\"'`]*+([^\s"'`\\,;&|<>(){}\[\]]++)""")
+_QUOTED = re.compile(_ASSIGN + r"""\\?("[^"\n]++|'[^'\n]++)""")
+#: A value with delimiters in it ends where the next name and its = or : begin.
+_WHOLE_VALUE = re.compile(_ASSIGN + r"""((?:[^\s,;&|?]|[,;&|?](?!["'{]*+[\w.-]++["']?[=:]))++)""")
+_GROUP = re.compile(r"[0-9][0-9()./-]*+")
+#: The longest account numbers are written in nine groups.
+MAX_GROUPS = 9
 MAX_SPAN = 200
+_EDGES = "\"'`.,;:!?()[]{}<>*#$%&|\\"
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without the punctuation around it."""
+    while start < end and text[start] in _EDGES:
+        start += 1
+    while start < end and text[end - 1] in _EDGES:
+        end -= 1
+    return start, end
+
+
+def _number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Every number, and every row of up to ``MAX_GROUPS`` numbers with single spaces between them."""
+    row: list[int] = []
+    end = 0
+    for match in _GROUP.finditer(text):
+        if text[end:match.start()] not in (" ", " ("):
+            row.clear()
+        end = match.end()
+        row = [*row[1 - MAX_GROUPS:], match.start()]
+        yield from ((start, end) for start in row)
+
+
+def _word_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Words that hold a digit or at sign or are long, and their parts."""
+    for word in _WORD.finditer(text):
+        yield word.span()
+        for parts in (_PART, _SEGMENT):
+            yield from (part.span() for part in parts.finditer(text, *word.span()))
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Proposed spans of up to ``MAX_SPAN`` characters, which may overlap."""
-    spans: dict[tuple[int, int], None] = {}
-    mark = _MARK.search(text)
-    while mark:
-        start = mark.start()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        space = _SPACE.search(text, mark.end())
-        end = space.start() if space else len(text)
-        groups = _GROUPS.match(text, mark.start() - (text[mark.start() - 1:mark.start()] == "("))
-        value = max(text.rfind("=", start, mark.start()), text.rfind(":", start, mark.start())) + 1
-        for a, b in ((start, end), (value or start, end), groups.span() if groups else (0, 0)):
-            while a < b and text[a] in _EDGES:
-                a += 1
-            while a < b and text[b - 1] in _EDGES:
-                b -= 1
-            if 5 <= b - a <= MAX_SPAN:
-                spans[a, b] = None
-        mark = _MARK.search(text, max(end, groups.end() if groups else 0))
-    return list(spans)
+    values = (m.span(1) for pattern in (_VALUE, _QUOTED, _WHOLE_VALUE) for m in pattern.finditer(text))
+    spans = dict.fromkeys(_trimmed(text, *span) for found in (values, _word_spans(text), _number_spans(text))
+                          for span in found if span[1] - span[0] >= 5)
+    return [(start, end) for start, end in spans if 5 <= end - start <= MAX_SPAN]
 
 
 #: Words before a span that tell what it is.
 SECRET_WORDS = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer", re.I)
 CONTACT_WORDS = re.compile(r"phone|tel|call|fax|mobile|whatsapp|mail|contact|reach", re.I)
 IDENTITY_WORDS = re.compile(r"ssn|social|passport|licen[cs]e no|iban|account|tax id|born|birth", re.I)
+#: The name of a secret and its = or :, directly before the value.
+SECRET_NAME = re.compile(r"""(?<![a-z])(?:\w*[_-])?(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|"""
+                         r"""(?:api|access|private|secret|auth|encryption|signing)?[ _-]?key)\\?["']?\s?[=:]+>?\s*\\?["'`]?$""", re.I)
+#: How well-known kinds of keys and tokens begin.
+KEY_STARTS = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "sk-", "sk_", "xox")
 QUANTITY_WORDS = re.compile(r"[$€£%]|version|page|chapter|year|since|isbn|total|price|order|about|figure|table|room", re.I)
 
 
@@ -123,7 +151,11 @@ def features(text: str, start: int, end: int) -> list[float]:
     return [length, digits, letters, digits / length, upper / length, switches, len(set(span)) / length,
             float(bool(plain) and all(c in "0123456789abcdef" for c in plain)), float("@" in span or "(at)" in span),
             length - digits - letters, float("=" in span or ":" in span), float(before[-1:] in ("=", ":", '"', "'")),
-            *(float(bool(words.search(before))) for words in (SECRET_WORDS, CONTACT_WORDS, IDENTITY_WORDS, QUANTITY_WORDS))]
+            length - len(span.lstrip("0123456789")), length - len(span.rstrip("0123456789")),
+            float(len(set(span))), float(span.startswith(KEY_STARTS)), float("/" in span), float(" " in span), float(span.isascii()),
+            float(text[start - 1:start].isalnum() or text[end:end + 1].isalnum()),
+            *(float(bool(words.search(before)))
+              for words in (SECRET_WORDS, SECRET_NAME, CONTACT_WORDS, IDENTITY_WORDS, QUANTITY_WORDS))]
 
 
 def _example(random: Random) -> tuple[str, int, int, bool]:
@@ -137,14 +169,22 @@ def _example(random: Random) -> tuple[str, int, int, bool]:
         before, span = pick((
             lambda: (pick(("password=", "password: ", "pwd=", "secret=", "")), mixed(random.randint(12, 24), hexadecimal)),
             lambda: (pick(('token = "', "api_key=", "Bearer ", "key: ", "")), mixed(random.randint(24, 48), hexadecimal)),
-            lambda: (pick(("access key ", "key ", "")), mixed(4, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") + mixed(16, alphanumeric[:26] + "0123456789")),
+            lambda: (pick(("access key ", "key ", "")), pick(("AKIA", mixed(4, alphanumeric[:26]))) + mixed(16, alphanumeric[:26] + "0123456789")),
             lambda: (pick(("token ", "secret: ", "")), mixed(random.randint(20, 40), alphanumeric)),
             lambda: (pick(("call ", "tel. ", "phone: ", "fax ")), f"({number(3)}) {number(3)}-{number(4)}"),
             lambda: (pick(("call ", "mobile ", "reach me on ")), f"{number(3)}{pick('-. ')}{number(3)}-{number(4)}"),
             lambda: (pick(("SSN ", "social security ", "tax id ")), f"{number(3)}-{number(2)}-{number(4)}"),
             lambda: (pick(("IBAN ", "account ")), mixed(2, "DEFRGBNL") + number(20)),
+            lambda: (pick(("password=", "password: ", "pwd=", "secret=", 'api_key="', "passwd: ")),
+                     pick((word() + word(), mixed(random.randint(8, 40), alphanumeric[:52])))),
+            lambda: (pick(("token=", "Bearer ", "key: ", "")), mixed(random.randint(40, 900), alphanumeric + "-_")),
+            lambda: (pick(("token=", "Bearer ", "")), "eyJ" + ".".join(mixed(random.randint(20, 500), alphanumeric + "-_") for _ in "abc")),
+            lambda: (pick(("secret=", "key: ", "")), mixed(random.randint(40, 900), alphanumeric + "+/")),
         ))()
-        return lead + before + span + " " + word(), len(lead + before), len(lead + before + span), True
+        if before[-1:] in ("", " "):
+            before += pick(("", "", number(random.randint(1, 4)) + " "))
+        after = pick((word(), word(), number(random.randint(1, 4))))
+        return lead + before + span + " " + after, len(lead + before), len(lead + before + span), True
     before, span = pick((
         lambda: (pick(("", "in ", "since ", "year ")), str(random.randint(1500, 2100)) + pick(("", "-" + number(2), "s"))),
         lambda: (pick(("on ", "", "of ")), f"{number(4)}-{number(2)}-{number(2)}"),
@@ -158,15 +198,48 @@ def _example(random: Random) -> tuple[str, int, int, bool]:
         lambda: (pick(("", "file ")), f"{word()}_{number(4)}.{pick(('jpg', 'pdf', 'txt'))}"),
         lambda: (pick(("", "see ")), f"https://{word()}.org/{word()}/{number(5)}"),
         lambda: ("", f"{number(4)} {number(4)} {number(3)}"),
+        lambda: ("", " ".join(number(random.randint(1, 6)) for _ in range(random.randint(2, 12)))),
+        lambda: (pick(("note: ", "author: ", "keywords: ", "color=", "name=", "passage: ", word() + ": ", word() + "=")), word() + word()),
+        lambda: ("", "-".join(word() for _ in range(random.randint(3, 9)))),
+        lambda: (pick(("", "", "key ", "token ")),
+                 pick((str, str.upper, str.capitalize))("".join(word() for _ in range(random.randint(2, 5))))),
+        lambda: ("", "".join(word().capitalize() for _ in range(random.randint(2, 6)))),
+        lambda: ("see ", f"https://{word()}.org/" + "/".join(word() for _ in range(random.randint(2, 30)))),
     ))()
     return lead + before + span + " " + word(), len(lead + before), len(lead + before + span), False
 
 
+def _in_a_record(random: Random, text: str, start: int, end: int, wanted: bool) -> tuple[str, int, int, bool]:
+    """The same span as a field of a record without white space, between other fields."""
+    name = lambda: "".join(random.choices("aeiounrstlmdh", k=random.randint(2, 8)))
+    value = lambda: random.choice((name(), str(random.randrange(10 ** random.randint(1, 13))), f"{random.random():.6f}"))
+    before, after = ([(name(), value()) for _ in range(random.randint(0, 6))] for _ in "ab")
+    secret = random.choice(("password", "token", "api_key", "secret", "pwd") if wanted else ("id", "time", "size", "title"))
+    if random.random() < 0.5:
+        field = '"{}":"{}"'.format
+        head = "{" + "".join(field(*f) + "," for f in before) + f'"{secret}":"'
+        tail = '"' + "".join("," + field(*f) for f in after) + "}"
+    else:
+        head = "?" + "".join("{}={}&".format(*f) for f in before) + secret + "="
+        tail = "".join("&{}={}".format(*f) for f in after)
+    return head + text[start:end] + tail, len(head), len(head) + end - start, wanted
+
+
 def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of generated spans."""
+    """Features and labels of generated spans, and of what else is proposed in their texts."""
     random = Random(seed)
-    made = [_example(random) for _ in range(count)]
-    return np.array([features(*m[:3]) for m in made]), np.array([float(m[3]) for m in made])
+    rows, labels = [], []
+    for _ in range(count):
+        text, start, end, wanted = _example(random)
+        if random.random() < 0.25 and " " not in text[start:end]:
+            text, start, end, wanted = _in_a_record(random, text, start, end, wanted)
+        span = _trimmed(text, start, end)
+        # Parts of a secret are neither right nor wrong.
+        others = [(a, b) for a, b in candidates(text) if a < span[0] or b > span[1]]
+        for a, b in (span, *others):
+            rows.append(features(text, a, b))
+            labels.append(float(wanted and (a, b) == span))
+    return np.array(rows), np.array(labels)
 
 
 @cache
@@ -183,14 +256,17 @@ def fitted(spans: int = TRAINING_SPANS, precision: float = PRECISION) -> tuple[B
 def find_spans(texts: list[str], trees: BoostedTrees, threshold: float) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text the spans found by rule, and those that the trees add."""
     by_rule = [rule_spans(text) for text in texts]
-    proposed = []
+    proposed, taken = [], [bytearray(len(text)) for text in texts]
     for i, (text, known) in enumerate(zip(texts, by_rule)):
-        proposed += [(i, a, b) for a, b in candidates(text) if not any(a < end and start < b for _, start, end in known)]
+        for _, start, end in known:
+            taken[i][start:end] = b"\1" * (end - start)
+        proposed += [(i, a, b) for a, b in candidates(text) if taken[i].find(1, a, b) < 0]
     scores = trees.score(np.array([features(texts[i], a, b) for i, a, b in proposed])) if proposed else np.empty(0)
     added: list[list[Span]] = [[] for _ in texts]
-    for at in np.argsort(-scores, kind="stable"):
-        i, a, b = proposed[at]
-        if scores[at] >= threshold and not any(a < end and start < b for _, start, end in added[i]):
+    accepted = [proposed[at] for at in np.flatnonzero(scores >= threshold)]
+    for i, a, b in sorted(accepted, key=lambda span: span[1] - span[2]):
+        if taken[i].find(1, a, b) < 0:
+            taken[i][a:b] = b"\1" * (b - a)
             added[i].append(("secret" if any(map(str.isalpha, texts[i][a:b])) else "number", a, b))
     for known, more in zip(by_rule, added):
         yield known, sorted(more, key=lambda span: (span[0], span[1]))

@@ -124,6 +124,22 @@ def test_personal_data_is_found_and_blanked(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_every_secret_of_a_line_is_blanked():
+    # Made-up numbers and credentials.
+    rng = random.Random(6)
+    token = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    assert (3, 14) in personal_data.candidates("12 078-05-1120")
+    cases = [("SSN 12 078-05-1120", ["078-05-1120"]), ("user password=correcthorse ok", ["correcthorse"])]
+    for one, two in [(token(32), token(40)), (token(24), token(30))]:
+        cases += [(f'{{"id":123456,"user":"jo","password":"correcthorse","api_key":"{one}","n":17,"token":"{two}"}}',
+                   ["correcthorse", one, two]),
+                  (f"GET /a?id=1234567&token={one}&page=12&secret={two}&x=1", [one, two])]
+    trees, threshold = personal_data.fitted()
+    for text, secrets in cases:
+        (known, added), = personal_data.find_spans([text], trees, threshold)
+        assert not known and [text[a:b] for _, a, b in sorted(added, key=lambda s: s[1])] == secrets
+
+
 def made_up_documents(count):
     """Plain sentences, with shouting, symbols, tables and echoes in every fifth."""
     rng, rows = random.Random(8), []
