@@ -88,7 +88,6 @@ _WHOLE_VALUE = re.compile(_ASSIGN + r"""((?:[^\s,;&|?]|[,;&|?](?!["'{]*+[\w.-]++
 _GROUP = re.compile(r"[0-9][0-9()./-]*+")
 #: The longest account numbers are written in nine groups.
 MAX_GROUPS = 9
-MAX_SPAN = 200
 _EDGES = "\"'`.,;:!?()[]{}<>*#$%&|\\"
 
 
@@ -122,11 +121,11 @@ def _word_spans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Proposed spans of up to ``MAX_SPAN`` characters, which may overlap."""
+    """Proposed spans of any length from five characters, which may overlap."""
     values = (m.span(1) for pattern in (_VALUE, _QUOTED, _WHOLE_VALUE) for m in pattern.finditer(text))
     spans = dict.fromkeys(_trimmed(text, *span) for found in (values, _word_spans(text), _number_spans(text))
                           for span in found if span[1] - span[0] >= 5)
-    return [(start, end) for start, end in spans if 5 <= end - start <= MAX_SPAN]
+    return [(start, end) for start, end in spans if end - start >= 5]
 
 
 #: Words before a span that tell what it is.

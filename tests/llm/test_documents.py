@@ -130,7 +130,7 @@ def test_every_secret_of_a_line_is_blanked():
     token = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
     assert (3, 14) in personal_data.candidates("12 078-05-1120")
     cases = [("SSN 12 078-05-1120", ["078-05-1120"]), ("user password=correcthorse ok", ["correcthorse"])]
-    for one, two in [(token(32), token(40)), (token(24), token(30))]:
+    for one, two in [(token(32), token(40)), (token(24), token(300))]:
         cases += [(f'{{"id":123456,"user":"jo","password":"correcthorse","api_key":"{one}","n":17,"token":"{two}"}}',
                    ["correcthorse", one, two]),
                   (f"GET /a?id=1234567&token={one}&page=12&secret={two}&x=1", [one, two])]
@@ -140,6 +140,16 @@ def test_every_secret_of_a_line_is_blanked():
         assert not known and [text[a:b] for _, a, b in sorted(added, key=lambda s: s[1])] == secrets
 
 
+def test_long_tokens_are_one_span():
+    # Made-up tokens.
+    rng = random.Random(7)
+    token = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    trees, threshold = personal_data.fitted()
+    for secret in (f"eyJ{token(33)}.{token(400)}.{token(43)}", token(1200)):
+        (known, added), = personal_data.find_spans([f"Authorization: Bearer {secret} end"], trees, threshold)
+        assert (known, added) == ([], [("secret", 22, 22 + len(secret))])
+
+
 def made_up_documents(count):
     """Plain sentences, with shouting, symbols, tables and echoes in every fifth."""
     rng, rows = random.Random(8), []
