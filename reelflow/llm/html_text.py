@@ -37,17 +37,15 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["html"], [0]
-        self.own_chars, self.in_link, self.aside = [0], [False], [False]
+        self.own_chars, self.in_link, self.aside, self.marks = [0], [False], [False], [""]
         self.open = [0]
-        self.blocks: list[tuple[int, str]] = []
-        self.line: list[str] = []
-        self.line_node = 0
+        self.lines: list[list[tuple[int, str]]] = []
+        self.line: list[tuple[int, str]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.line).split())
-        if text:
-            self.blocks.append((self.line_node, text))
-        self.line.clear()
+        if self.line:
+            self.lines.append(self.line)
+            self.line = []
 
     def close_to(self, tags: set[str], bounds: set[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -65,17 +63,18 @@ class _Page(HTMLParser):
             if tag in IMPLIED_END:
                 self.close_to(*IMPLIED_END[tag])
         elif tag == "br":
-            self.line.append(" ")
+            self.line.append((self.open[-1], " "))
         parent = self.open[-1]
         marks = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
         # A header within an article holds its headline.
-        aside = (self.aside[parent] or tag in ASIDE or bool(marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks))
+        aside = (self.aside[parent] or tag in ASIDE
                  or tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open))
         self.tags.append(tag)
         self.parents.append(parent)
         self.own_chars.append(0)
         self.in_link.append(self.in_link[parent] or tag == "a")
         self.aside.append(aside)
+        self.marks.append(marks if marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks) else "")
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -88,11 +87,50 @@ class _Page(HTMLParser):
         node = self.open[-1]
         if self.aside[node]:
             return
-        if not self.line:
-            self.line_node = node
-        self.line.append(data)
+        self.line.append((node, data))
         self.own_chars[node] += len(data.strip())
 
+    def drop_marked(self) -> None:
+        """Set aside the elements whose class, id or role says so, except those around the page's text.
+
+        A word never drops ``main``, the longest article, an article that is in
+        no other, or what holds one of the first two.  An element with most of
+        the page's text goes only if the word is its whole name and an article
+        stands elsewhere, as with long comments.
+        """
+        if not any(self.marks):
+            return
+        n, chars = len(self.tags), self.own_chars[:]
+        in_article = [False] * n
+        for node in range(1, n):
+            parent = self.parents[node]
+            in_article[node] = in_article[parent] or self.tags[parent] == "article"
+        for node in range(n - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+        bodies = [node for node in range(n) if self.tags[node] == "main" and chars[node]]
+        articles = [node for node in range(n) if self.tags[node] == "article" and chars[node]]
+        bodies += [max(articles, key=chars.__getitem__)] if articles else []
+        around = set()
+        for node in bodies:
+            while node not in around:
+                around.add(node)
+                node = self.parents[node]
+        for node in range(1, n):
+            if self.marks[node] and node not in around and (self.tags[node] != "article" or in_article[node]):
+                named = any(ASIDE_WORDS.fullmatch(word) for word in self.marks[node].split())
+                self.aside[node] |= 2 * chars[node] <= chars[0] or named and bool(bodies)
+            self.aside[node] |= self.aside[self.parents[node]]
+            if self.aside[node]:
+                self.own_chars[node] = 0
+
+    def blocks(self) -> Iterator[tuple[int, str]]:
+        """Blocks of text that are not set aside, each with the element it begins in."""
+        for line in self.lines:
+            kept = [(node, data) for node, data in line if not self.aside[node]]
+            text = " ".join("".join(data for _, data in kept).split())
+            if text:
+                yield kept[0][0], text
+
 
 def main_text(html: str | None) -> str:
     """Blocks of a page's main text, joined by newlines.
@@ -106,6 +144,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
+    page.drop_marked()
     n = len(page.tags)
     chars, tags = page.own_chars[:], [0 if aside else 1 for aside in page.aside]
     link_chars = [c if link else 0 for c, link in zip(chars, page.in_link)]
@@ -129,7 +168,7 @@ def main_text(html: str | None) -> str:
     for node in range(n):
         inside[node] = node == chosen or node > 0 and inside[page.parents[node]]
     whole = page.tags[chosen] in ("article", "main")
-    return "\n".join(text for node, text in page.blocks
+    return "\n".join(text for node, text in page.blocks()
                      if inside[node] or not whole and densities[node] >= least and not page.in_link[node])
 
 
