@@ -25,6 +25,8 @@ ASIDE_WORDS = re.compile(r"""(?<![a-z])(ad|ads|advert|adverts|advertisement|adve
     comment|comments|complementary|consent|contentinfo|cookie|cookies|disqus|footer|masthead|menu|nav|navbar|navigation|
     newsletter|notice|popup|promo|promoted|related|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|
     subscribe|toolbar|widget)(?![a-z])""", re.VERBOSE)
+#: Elements that belong to the text beside them, however short they are.
+BESIDE = frozenset("blockquote h1 h2 h3 h4 h5 h6 hgroup p pre".split())
 #: Elements whose end an opening tag implies, and the elements that bound this.
 IMPLIED_END = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
                "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -137,8 +139,10 @@ def main_text(html: str | None) -> str:
 
     A node's density is its characters per tag, without links on either side.
     The main text is in the node whose children have the largest sum of
-    densities, widened to the article around it.  Blocks elsewhere belong to it
-    if they are as dense as the sparsest node between it and the body.
+    densities, widened to the article around it.  Without an article, other
+    elements belong to it whole if they are as dense as the sparsest node
+    around it, and so do headlines and paragraphs that stand directly beside it
+    or beside an element around it.
     """
     page = _Page()
     page.feed(html or "")
@@ -164,10 +168,13 @@ def main_text(html: str | None) -> str:
         path.append(page.parents[path[-1]])
     least = min(densities[node] for node in path)
     chosen = next((node for node in path[::-1] if page.tags[node] in ("article", "main")), chosen)
+    whole, around = page.tags[chosen] in ("article", "main"), set(path)
     inside = [False] * n
     for node in range(n):
-        inside[node] = node == chosen or node > 0 and inside[page.parents[node]]
-    whole = page.tags[chosen] in ("article", "main")
+        parent = page.parents[node]
+        beside = not whole and node not in around and not page.in_link[node] and (
+            densities[node] >= least or parent in around and page.tags[node] in BESIDE)
+        inside[node] = node == chosen or node > 0 and inside[parent] or beside
     return "\n".join(text for node, text in page.blocks()
                      if inside[node] or not whole and densities[node] >= least and not page.in_link[node])
 
