@@ -13,6 +13,7 @@ from reelflow.llm.quality import score_quality
 from reelflow.llm.simhash import near_duplicates
 from reelflow.llm.token_rows import token_rows
 from reelflow.llm.url_filter import filter_urls
+from reelflow.llm.vector_codes import encode_vectors
 from reelflow.llm.vector_dedup import near_duplicate_vectors
 
 #: Every vector whose id this divides is a query of ``nearest_vectors``.
@@ -72,3 +73,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the URLs of all pages."""
     return filter_urls(_table(spark, data_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of eight bytes for all vectors."""
+    return encode_vectors(_table(spark, data_dir, "embeddings"))
