@@ -12,6 +12,7 @@ from reelflow.llm.piece_codec import decode_pieces, encode_pieces
 from reelflow.llm.quality import score_quality
 from reelflow.llm.simhash import near_duplicates
 from reelflow.llm.token_rows import token_rows
+from reelflow.llm.toxicity import score_toxicity
 from reelflow.llm.url_filter import filter_urls
 from reelflow.llm.vector_codes import encode_vectors
 from reelflow.llm.vector_dedup import near_duplicate_vectors
@@ -75,6 +76,11 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(_table(spark, data_dir, "pages"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of all documents."""
+    return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of eight bytes for all vectors."""
     return encode_vectors(_table(spark, data_dir, "embeddings"))
