@@ -53,10 +53,22 @@ def rejection_reason() -> Column:
 def checked_events(messages: DataFrame) -> DataFrame:
     """Decoded messages with ``reason`` (NULL when the message is valid).
 
-    Keeps ``broker_ts`` so that callers can order or stamp events.
+    Keeps ``value`` for quarantine and ``broker_ts`` so that callers can order or stamp events.
     """
     decoded = with_decoded(messages.select(*MESSAGE_KEY, "broker_ts", "value"))
-    return decoded.withColumn("reason", rejection_reason()).drop("value", "json_keys", "json_object")
+    return decoded.withColumn("reason", rejection_reason()).drop("present", "json_object")
+
+
+def accepted_events(messages: DataFrame) -> DataFrame:
+    """Messages the event log accepts, decoded.
+
+    Accepted rows are kept with a zero-or-one-row ``explode`` rather than a
+    filter on ``reason``: a filter would be pushed below the decoding
+    projection and repeat the JSON parser once per field.
+    """
+    rows = checked_events(messages)
+    keep = [c for c in rows.columns if c not in ("value", "reason")]
+    return rows.select(F.explode(F.when(F.col("reason").isNull(), F.array(F.struct(*keep)))).alias("_e")).select("_e.*")
 
 
 def check_event_rows(messages: DataFrame) -> DataFrame:
@@ -113,7 +125,7 @@ def assign_rating_ids(events: DataFrame, ratings: DataFrame,
 def combined_ratings(imported: DataFrame, messages: DataFrame,
                      weights: Mapping[str, int] = FEEDBACK_WEIGHTS) -> DataFrame:
     """Imported ratings and those that accepted click and watch messages imply, with all repeats, in epoch seconds."""
-    feedback = checked_events(messages).where(F.col("reason").isNull() & F.col("event_type").isin(*weights))
+    feedback = accepted_events(messages).where(F.col("event_type").isin(*weights))
     streamed = feedback.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"),
                                feedback_rating(F.col("event_type"), weights).alias("rating"), "timestamp")
     return imported.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
@@ -134,7 +146,7 @@ def admit_events(messages: DataFrame) -> DataFrame:
     (a null value passes).  Admitted events take the receive time
     (``broker_ts``) in whole seconds as their timestamp.
     """
-    keys = F.col("json_keys")
+    keys = F.col("present")
     reason = (F.when(~F.col("json_object"), F.lit("not_json"))
               .when(~F.array_contains(keys, "user_id"), F.lit("no_user_id"))
               .when(~F.array_contains(keys, "movie_id"), F.lit("no_movie_id")))

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.functions.eventjson import with_decoded
 from reelflow.functions.timefmt import as_timestamp, clock_text
-from reelflow.operators.events import (FEEDBACK_WEIGHTS, MESSAGE_KEY, feedback_rating, message_id, rejection_reason,
+from reelflow.operators.events import (FEEDBACK_WEIGHTS, accepted_events, checked_events, feedback_rating, message_id,
                                        to_event_log)
 from reelflow.operators.ranking import top_k
 from reelflow.streaming.sink import BatchSink
@@ -45,30 +44,16 @@ REJECT_ROWS = T.StructType([
 ])
 
 
-def checked(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields and the first failed rule (``reason``)."""
-    decoded = with_decoded(messages.select(*MESSAGE_KEY, "broker_ts", "value"))
-    return decoded.withColumn("reason", rejection_reason()).drop("json_keys", "json_object")
-
-
 def accepted(messages: DataFrame) -> DataFrame:
-    """Messages the event log accepts, with ``event_timestamp``.
-
-    Accepted rows are kept with a zero-or-one-row ``explode`` rather than a
-    filter on ``reason``: a filter would be pushed below the decoding
-    projection and repeat the JSON parsers once per field.
-    """
-    rows = checked(messages)
-    keep = [c for c in rows.columns if c not in ("value", "reason")]
-    kept = rows.select(F.explode(F.when(F.col("reason").isNull(), F.array(F.struct(*keep)))).alias("_e"))
-    return kept.select("_e.*").withColumn("event_timestamp", F.timestamp_seconds("timestamp"))
+    """Messages the event log accepts, with ``event_timestamp``."""
+    return accepted_events(messages).withColumn("event_timestamp", F.timestamp_seconds("timestamp"))
 
 
 def _split_and_write(sink: BatchSink, batch: DataFrame, batch_id: int, table: str, rows) -> None:
     spark = batch.sparkSession
     if sink.committed(spark, batch_id):
         return
-    rows_in = checked(batch).persist()
+    rows_in = checked_events(batch).persist()
     try:
         counts = rows_in.agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
                              F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()

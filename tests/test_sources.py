@@ -65,11 +65,12 @@ def test_malformed_messages_decode_to_nulls(spark):
 
     good = '{"user_id": 1, "movie_id": 2, "event_type": "click", "timestamp": 3}'
     twice = '{"user_id": 9, "user_id": 1, "movie_id": 2, "event_type": "click", "timestamp": 3}'
-    bad = [good + " oops", good + good, good.replace('"', "'"), "[" + good + "]", good + ', "w": ' + good, good + "] [" + good]
+    bad = [good + " oops", good + good, good.replace('"', "'"), "[" + good + "]", good + ', "w": ' + good, good + "] [" + good,
+           good + "}", good + "} x", good + "]", good + ', "v": 1', good + ', {"mark": 1}', good + ', {"mark": 1}] x']
     rows = [(i, "t", 0, v.encode()) for i, v in enumerate([good, good + " \n", twice, *bad])]
     messages = (spark.createDataFrame(rows, "msg_offset bigint, topic string, partition int, value binary")
                 .withColumn("broker_ts", F.current_timestamp()))
-    assert [r.reason for r in check_event_rows(messages).orderBy("msg_offset").collect()] == [None] * 3 + ["malformed"] * 6
+    assert [r.reason for r in check_event_rows(messages).orderBy("msg_offset").collect()] == [None] * 3 + ["malformed"] * 12
     decoded = [tuple(r)[3:] for r in decode_events(messages).orderBy("msg_offset").collect()]
     assert decoded[0] == decoded[1] == (1, 2, "click", 3) and set(decoded[3:]) == {(None,) * 4}
 
