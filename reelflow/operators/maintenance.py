@@ -5,8 +5,11 @@ earlier ones: an insert takes the next free id, an update or delete needs
 its id to exist at that moment, and account names and e-mails must stay
 unique.
 
-Film edits reduce to joins and aggregates keyed by film id
-(``_film_changes_by_key``): whether a film exists at an edit, whether its
+A deleted row frees its id if it was the largest, and the next insert takes it
+again.  ``deal_ids`` settles all ids beforehand from the order of inserts and
+deletes alone, so every life of an id is then a key of its own.
+
+Film edits reduce to joins and aggregates keyed by film: whether a film exists at an edit, whether its
 title and genres are complete, and the last valid value of every field are
 all minima and ``max_by`` values per film, so a film with many edits costs
 partial aggregates, not one long task.
@@ -21,13 +24,14 @@ unchanged are those of applying the edits one by one.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.hashing import seeded_bucket
 from reelflow.operators.catalog import ACCOUNT_COLUMNS, FILM_COLUMNS, FILM_TEXT_FIELDS, clean_movies, clean_users
 from reelflow.operators.ranking import number_rows
-from reelflow.session import work_root
+from reelflow.session import ship_package, work_root
 
 # Sign-ups link to a random dataset user in 1..DATASET_USERS.
 DATASET_USERS = 6040
@@ -35,6 +39,8 @@ ACCOUNT_FIELDS = [c for c in ACCOUNT_COLUMNS if c != "id"]
 # Running totals of one key are taken in blocks of this many edits, so a key
 # that most edits share is worked on by several tasks.
 EDITS_PER_BLOCK = 100_000
+# Inserts and deletes that one task deals ids to; the next task goes on from there.
+MOVES_PER_TASK = 1_000_000
 
 
 def _cleaned_film_changes(changes: DataFrame) -> DataFrame:
@@ -50,47 +56,69 @@ def _listed_col(field: str):
     return F.coalesce(F.array_contains(F.col("set_fields"), field), F.lit(False))
 
 
-def _first_reused_id(cleaned: DataFrame, top: int) -> int | None:
-    """``seq`` of the first delete that removes the then largest id before another film is inserted.
+def _follow_ids(rows: pa.Table) -> pa.Table:
+    """Follow the largest ids through inserts and deletes in order.
 
-    Valid inserts take ``top + 1, top + 2, ...``.  The delete of an id is such
-    a one if it comes after that id's insert and before the next.
+    Rows without ``_n`` are ids that exist, down to one that is never reached.
+    Returns the id of each insert, and for ``_n`` NULL whether each id that an
+    insert or delete touched exists in the end.
     """
-    inserts = number_rows(cleaned.where((F.col("op") == "insert") & F.col("valid")), ["seq"], "_n", start=top + 1)
-    holder = inserts.select(F.col("_n").alias("id"), F.col("seq").alias("_created"))
-    following = inserts.select((F.col("_n") - 1).alias("id"), F.col("seq").alias("_next"))
-    deletes = cleaned.where(F.col("op") == "delete").select("seq", "id").join(following, "id").join(holder, "id", "left")
-    held = (F.col("id") == top) | (F.col("seq") > F.col("_created"))
-    return deletes.where(held & (F.col("seq") < F.col("_next"))).agg(F.min("seq")).first()[0]
-
-
-def apply_film_changes(films: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The films table after the edits, and the rejected edits (``seq, reason``).
-
-    All edits are applied at once with aggregates per film id
-    (``_film_changes_by_key``).  Only where a delete frees the largest id and a
-    later insert takes it again do the edits after that delete start from the
-    table before them.
+    moves = sorted(zip(*(rows.column(c).to_pylist() for c in ("_n", "id", "creates"))), key=lambda m: (m[0] is not None, m))
+    largest, exists, touched, dealt = [], set(), set(), []
+    for n, row_id, creates in moves:
+        if n is None:
+            largest.append(row_id)
+            exists.add(row_id)
+        elif creates:
+            new = (largest[-1] if largest else 0) + 1
+            largest.append(new)
+            exists.add(new)
+            touched.add(new)
+            dealt.append((n, new, True))
+        else:
+            exists.discard(row_id)
+            touched.add(row_id)
+            while largest and largest[-1] not in exists:
+                largest.pop()
+    found = dealt + [(None, row_id, row_id in exists) for row_id in touched]
+    return pa.table({name: pa.array([f[i] for f in found], kind)
+                     for i, (name, kind) in enumerate((("_n", pa.int64()), ("id", pa.int64()), ("exists", pa.bool_())))})
+
+
+def deal_ids(moves: DataFrame, ids: DataFrame, per_task: int = MOVES_PER_TASK) -> DataFrame:
+    """The id that each insert takes (``_n, new_id``): 1 + the largest that exists at that moment, 1 if none does.
+
+    ``moves`` holds the inserts and deletes (``_n``, their order; ``creates``;
+    ``id``, for deletes), ``ids`` the stored ids.  What an insert takes depends
+    on all moves before it, so they are followed in order, ``per_task`` at a
+    time; only these three columns take part.  Deletes of unknown ids do nothing.
     """
-    work_root(films.sparkSession)
-    table, cleaned = films.select(*FILM_COLUMNS), _cleaned_film_changes(changes).checkpoint()
-    rejects = None
-    while True:
-        top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        stop = _first_reused_id(cleaned, top)
-        batch = cleaned if stop is None else cleaned.where(F.col("seq") <= stop)
-        table, rejected = _film_changes_by_key(table, batch, top)
-        rejects = rejected if rejects is None else rejects.unionByName(rejected)
-        if stop is None:
-            return table, rejects
-        table, cleaned = table.checkpoint(), cleaned.where(F.col("seq") > stop)
-
-
-def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tuple[DataFrame, DataFrame]:
-    """Apply film edits with joins and aggregates keyed by film id.
+    ship_package(moves.sparkSession)
+    moves = moves.where(F.col("creates") | F.col("id").isNotNull())
+    last, deletes = moves.agg(F.coalesce(F.max("_n"), F.lit(-1)), F.count_if(~F.col("creates"))).first()
+    known, dealt = ids.select("id"), None
+    for start in range(0, max(last, 0) + 1, per_task):
+        part = moves.where((F.col("_n") >= start) & (F.col("_n") < start + per_task)).select("_n", "id", "creates")
+        # A delete lowers the largest id by one place at most, so this many are enough.
+        reachable = known.orderBy(F.desc("id")).limit(min(deletes, per_task) + 1)
+        found = (part.unionByName(reachable, allowMissingColumns=True).groupBy(F.lit(0).alias("all"))
+                 .applyInArrow(_follow_ids, "_n bigint, id bigint, exists boolean"))
+        if start + per_task <= last:
+            found = found.checkpoint()
+            touched = found.where(F.col("_n").isNull())
+            known = known.join(touched, "id", "left_anti").union(touched.where("exists").select("id")).checkpoint()
+        new = found.where(F.col("_n").isNotNull()).select("_n", F.col("id").alias("new_id"))
+        dealt = new if dealt is None else dealt.union(new)
+    return dealt
+
+
+def apply_film_changes(films: DataFrame, changes: DataFrame, block: int = EDITS_PER_BLOCK,
+                       per_task: int = MOVES_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """The films table after the edits, and the rejected edits (``seq, reason``).
 
-    Valid inserts take ``top + 1, top + 2, ...`` in ``seq`` order (exact while
-    no delete removes the largest id).  Per film:
+    All edits are applied at once with joins and aggregates keyed by film, that
+    is by an id and the insert that last took it (-1 for a stored film).  Per
+    film:
 
     * it exists from its creation (always, for a stored film; the insert's
       ``seq`` for a new one) until its first delete after that;
@@ -100,13 +128,20 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     * each field ends with the value of the last valid update listing it,
       else keeps its stored (or inserted) value.
     """
-    inserts = number_rows(cleaned.where((F.col("op") == "insert") & F.col("valid")), ["seq"], "_n", start=top + 1)
-    insert_ids = inserts.select("seq", F.col("_n").alias("_new_id"))
+    work_root(films.sparkSession)
+    films = films.select(*FILM_COLUMNS)
+    cleaned = number_rows(_cleaned_film_changes(changes), ["seq"], "_n").withColumn("_block", F.floor(F.col("_n") / block))
+    is_insert = (F.col("op") == "insert") & F.col("valid")
+    moves = cleaned.where(is_insert | (F.col("op") == "delete")).select("_n", is_insert.alias("creates"), "id")
+    numbered = cleaned.join(deal_ids(moves, films, per_task), "_n", "left").withColumn("id", F.coalesce("new_id", "id"))
+    lives = _with_earlier(numbered, ["id"], {}, {"_life": F.when(F.col("new_id").isNotNull(), F.struct("_n"))})
+    life = F.when(F.col("new_id").isNotNull(), F.col("_n")).otherwise(F.coalesce("_life._n", F.lit(-1)))
+    film = lambda life: F.struct("id", life.cast("bigint").alias("life"))
     # The edits and the per-film summary below feed several branches; keep
     # them instead of recomputing their joins in each.
-    edits = (cleaned.join(insert_ids, "seq", "left")
-             .withColumn("target", F.coalesce(F.col("_new_id"), F.col("id"))).drop("_new_id")).persist()
-    base = films.select(F.col("id").alias("target"), F.lit(True).alias("_stored"),
+    edits = lives.withColumn("target", F.when(F.col("id").isNotNull(), film(life))).drop("_life", "_block", "_n", "new_id").persist()
+    films = films.withColumn("target", film(F.lit(-1)))
+    base = films.select("target", F.lit(True).alias("_stored"),
                         (F.col("title").isNotNull()).alias("_t0"), (F.col("genres").isNotNull()).alias("_g0"))
     created = (edits.where(F.col("op") == "insert").where(F.col("target").isNotNull())
                .select("target", F.col("seq").alias("_created")))
@@ -151,19 +186,16 @@ def _film_changes_by_key(films: DataFrame, cleaned: DataFrame, top: int) -> tupl
     last = good.groupBy("target").agg(*[
         F.max_by(F.struct(F.col(f).alias("v")), F.when(_listed_col(f), F.col("seq"))).alias(f"_u_{f}")
         for f in fields])
-    new_rows = inserts.select(F.col("_n").alias("target"), *FILM_TEXT_FIELDS,
-                              F.when(_listed_col("rating_avg"), F.col("rating_avg")).otherwise(F.lit(0.0))
-                              .alias("rating_avg"))
-    stored = films.withColumnRenamed("id", "target").join(last.select("target"), "target", "left_semi")
-    patched = stored.unionByName(new_rows).join(last, "target", "left").select(
-        F.col("target").alias("id"),
-        *[F.when(F.col(f"_u_{f}").isNotNull(), F.col(f"_u_{f}.v")).otherwise(F.col(f)).alias(f) for f in fields])
-    gone = lives.where(F.col("_deleted").isNotNull()).select(F.col("target").alias("id"))
-    changed = last.select(F.col("target").alias("id"))
-    table = (films.join(changed, "id", "left_anti")
-             .unionByName(patched)
-             .join(gone, "id", "left_anti"))
-    return table, rejects
+    new_rows = edits.where(is_insert).select("target", *FILM_TEXT_FIELDS, F.when(_listed_col("rating_avg"), F.col("rating_avg"))
+                                             .otherwise(F.lit(0.0)).alias("rating_avg"))
+    stored = films.drop("id")
+    patched = (stored.join(last.select("target"), "target", "left_semi").unionByName(new_rows).join(last, "target", "left")
+               .select("target", *[F.when(F.col(f"_u_{f}").isNotNull(), F.col(f"_u_{f}.v")).otherwise(F.col(f)).alias(f)
+                                   for f in fields]))
+    gone = lives.where(F.col("_deleted").isNotNull()).select("target")
+    table = (stored.join(last.select("target"), "target", "left_anti").unionByName(patched).join(gone, "target", "left_anti")
+             .select(F.col("target.id").alias("id"), *fields))
+    return table.select(*FILM_COLUMNS), rejects
 
 
 def _creates() -> Column:
@@ -210,15 +242,15 @@ def _with_stored(edits: DataFrame, accounts: DataFrame) -> DataFrame:
     return out
 
 
-def _judged(edits: DataFrame, top: int) -> DataFrame:
+def _judged(edits: DataFrame, accounts: DataFrame, per_task: int) -> DataFrame:
     """Judge every edit (``why``: NULL if accepted) against the earlier edits that ``why`` accepts so far.
 
-    Also sets ``target``, the account an edit works on, and ``_made``, the
-    number of accounts created before it.
+    Also sets ``target``, the account an edit works on.
     """
     ok = F.col("why").isNull()
-    made = _with_earlier(edits.drop("target", "_made"), [], {"_made": F.when(ok & _creates(), 1).otherwise(0)})
-    rows = made.withColumn("target", F.when(~_creates(), F.col("id")).when(ok, F.col("_made") + top + 1))
+    moves = edits.where(ok & (_creates() | (F.col("op") == "delete"))).select("_n", _creates().alias("creates"), "id")
+    rows = (edits.drop("target").join(deal_ids(moves, accounts, per_task), "_n", "left")
+            .withColumn("target", F.when(_creates(), F.col("new_id")).otherwise(F.col("id"))).drop("new_id"))
     rows = _with_earlier(
         rows, ["target"],
         {"_lives": F.when(ok & _creates(), 1).when(ok & (F.col("op") == "delete"), -1).otherwise(0)},
@@ -254,39 +286,31 @@ def _judged(edits: DataFrame, top: int) -> DataFrame:
                  F.lit("username_taken"))
            .when(_creates() & taken("email"), F.lit("email_taken")))
     judged = rows.join(held, "_n", "left").select(
-        *[c for c in edits.columns if c not in ("why", "target", "_made", "_was")],
-        "target", "_made", F.col("why").alias("_was"), why.alias("why")).checkpoint()
+        *[c for c in edits.columns if c not in ("why", "target", "_was")],
+        "target", F.col("why").alias("_was"), why.alias("why")).checkpoint()
     rows.unpersist()
     return judged
 
 
-def _settled(edits: DataFrame, top: int) -> DataFrame:
+def _settled(edits: DataFrame, accounts: DataFrame, per_task: int) -> DataFrame:
     """The edits with their final verdicts."""
     while True:
-        edits = _judged(edits, top)
+        edits = _judged(edits, accounts, per_task)
         if edits.where(F.col("why").isNull() != F.col("_was").isNull()).isEmpty():
             return edits
 
 
-def _first_reuse(edits: DataFrame, top: int) -> int | None:
-    """``_n`` of the first new account that takes an id again because the largest one was deleted."""
-    accepted = edits.where(F.col("why").isNull())
-    freed = accepted.where((F.col("op") == "delete") & (F.col("target") == F.col("_made") + top)).agg(F.min("_n")).first()[0]
-    if freed is None:
-        return None
-    return accepted.where(_creates() & (F.col("_n") > freed)).agg(F.min("_n")).first()[0]
-
-
-def _accounts_after(accounts: DataFrame, edits: DataFrame, top: int) -> DataFrame:
+def _accounts_after(accounts: DataFrame, edits: DataFrame) -> DataFrame:
     """The accounts after the accepted edits: every field has the value written last."""
-    last = edits.where(F.col("why").isNull()).groupBy("target").agg(
-        F.max(F.col("op") == "delete").alias("_gone"),
+    deleted = F.col("op") == "delete"
+    last = edits.where(F.col("why").isNull()).groupBy(F.col("target").alias("id")).agg(
+        F.max(F.when(_creates() | deleted, F.struct("_n", deleted.alias("v")))).alias("_gone"),
         *[F.max(F.when(_sets(f), F.struct("_n", F.col(f).alias("v")))).alias(f"_{f}") for f in ACCOUNT_FIELDS])
-    kept = accounts.join(last.withColumnRenamed("target", "id"), "id", "left").where(~F.coalesce("_gone", F.lit(False)))
-    new = last.where((F.col("target") > top) & ~F.col("_gone"))
+    kept = accounts.join(last, "id", "left").where(~F.coalesce("_gone.v", F.lit(False)))
+    new = last.where(~F.coalesce("_gone.v", F.lit(False))).join(accounts.select("id"), "id", "left_anti")
     return (kept.select("id", *[F.when(F.col(f"_{f}").isNotNull(), F.col(f"_{f}.v")).otherwise(F.col(f)).alias(f)
                                 for f in ACCOUNT_FIELDS])
-            .unionByName(new.select(F.col("target").alias("id"), *[F.col(f"_{f}.v").alias(f) for f in ACCOUNT_FIELDS])))
+            .unionByName(new.select("id", *[F.col(f"_{f}.v").alias(f) for f in ACCOUNT_FIELDS])))
 
 
 def _cleaned_account_changes(changes: DataFrame, seed: int) -> DataFrame:
@@ -300,27 +324,12 @@ def _cleaned_account_changes(changes: DataFrame, seed: int) -> DataFrame:
             .withColumn("dataset_user_id", F.coalesce(linked, F.col("dataset_user_id"))))
 
 
-def apply_account_changes(accounts: DataFrame, changes: DataFrame, seed: int = 42,
-                          block: int = EDITS_PER_BLOCK) -> tuple[DataFrame, DataFrame]:
-    """The accounts table after the edits, and the rejected edits (``seq, reason``).
-
-    All edits are applied at once.  Only where the largest id is deleted and a
-    new account takes it again do the edits from there on start from the table
-    before them.
-    """
+def apply_account_changes(accounts: DataFrame, changes: DataFrame, seed: int = 42, block: int = EDITS_PER_BLOCK,
+                          per_task: int = MOVES_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """The accounts table after the edits, and the rejected edits (``seq, reason``)."""
     table = accounts.select(*ACCOUNT_COLUMNS)
     edits = (number_rows(_cleaned_account_changes(changes, seed), ["seq"], "_n")
              .withColumn("_block", F.floor(F.col("_n") / block)))
-    rejects = None
-    while True:
-        top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        start = _with_stored(edits, table).withColumn("why", F.when(~F.col("valid"), F.col("reason")))
-        settled = _settled(start.checkpoint(), top)
-        stop = _first_reuse(settled, top)
-        batch = settled if stop is None else settled.where(F.col("_n") < stop)
-        table = _accounts_after(table, batch, top)
-        rejected = batch.where(F.col("why").isNotNull()).select("seq", F.col("why").alias("reason"))
-        rejects = rejected if rejects is None else rejects.unionByName(rejected)
-        if stop is None:
-            return table, rejects
-        table, edits = table.checkpoint(), edits.where(F.col("_n") >= stop)
+    start = _with_stored(edits, table).withColumn("why", F.when(~F.col("valid"), F.col("reason")))
+    settled = _settled(start.checkpoint(), table, per_task)
+    return _accounts_after(table, settled), settled.where(F.col("why").isNotNull()).select("seq", F.col("why").alias("reason"))

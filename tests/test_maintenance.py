@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
 import pandas as pd
@@ -321,3 +322,57 @@ def test_account_edits_that_depend_on_each_other(spark):
             (1, "bob", "a@x.org"), (2, "cy", "b@x.org"), (3, "dan", "a@x.org"), (4, "eve", "c@x.org")]
         assert sorted(map(tuple, rejects.collect())) == [
             (1, "username_taken"), (5, "username_taken"), (6, "unknown_id"), (14, "email_taken"), (15, "unknown_op")]
+
+
+@pytest.mark.parametrize("per_task", [7, 1_000_000])
+def test_ids_are_dealt_as_one_by_one(spark, per_task):
+    rng = random.Random(per_task)
+    stored = {1, 2, 5, 6, 9}
+    exists, moves, expected = set(stored), [], []
+    for n in range(60):
+        creates = rng.random() < 0.45
+        row_id = None if creates else rng.choice([max(exists, default=1), rng.randint(1, 12)])
+        moves.append((n, creates, row_id))
+        if creates:
+            expected.append((n, max(exists, default=0) + 1))
+            exists.add(expected[-1][1])
+        else:
+            exists.discard(row_id)
+    dealt = M.deal_ids(spark.createDataFrame(moves, "_n bigint, creates boolean, id bigint"),
+                       spark.createDataFrame([(i,) for i in stored], "id bigint"), per_task)
+    assert sorted(map(tuple, dealt.collect())) == expected
+
+
+def test_many_reused_ids_take_no_further_jobs(spark):
+    """Accounts and films whose largest id is deleted and taken again 300 times."""
+    jobs = []
+    for pairs in (3, 300):
+        rows = [r for i in range(pairs) for r in ((2 * i, "delete", 9, [], None, None), (2 * i + 1, "insert", None, ["title", "genres"], f"F{i}", "War"))]
+        changes = spark.createDataFrame([(*r, None, None, None, None) for r in rows],
+                                        "seq bigint, op string, id bigint, set_fields array<string>, title string, genres string, "
+                                        "poster_url string, overview string, release_date string, rating_avg string")
+        films = spark.createDataFrame([(8, "A", "War", None, None, None, 1.0), (9, "B", "War", None, None, None, 1.0)],
+                                      "id bigint, title string, genres string, poster_url string, overview string, "
+                                      "release_date string, rating_avg double")
+        group = f"reused-{pairs}"
+        spark.sparkContext.setJobGroup(group, group)
+        table, rejects = M.apply_film_changes(films, changes)
+        assert sorted((r.id, r.title) for r in table.collect()) == [(8, "A"), (9, f"F{pairs - 1}")] and rejects.isEmpty()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] <= jobs[0] + 3  # adaptive execution may add a job for a stage
+
+
+def test_an_account_id_is_taken_again(spark):
+    accounts = spark.createDataFrame([(1, "M", 25, 1, "1", "a@x.y", "a", 1), (4, "F", 25, 1, "1", "d@x.y", "d", 4)],
+                                     "id bigint, gender string, age int, occupation int, zip string, email string, username string, "
+                                     "dataset_user_id bigint")
+    new = lambda seq, name: (seq, "insert", None, ["username", "email"], name, f"{name}@x.y")
+    gone = lambda seq, i: (seq, "delete", i, [], None, None)
+    rows = [gone(1, 4), new(2, "d"), (3, "update", 2, ["username"], "e", None), gone(4, 2), new(5, "e"), new(6, "e"), gone(7, 3), new(8, "f")]
+    changes = spark.createDataFrame([(*r, None, None, None, None, None) for r in rows],
+                                    "seq bigint, op string, id bigint, set_fields array<string>, username string, email string, "
+                                    "gender string, age string, occupation string, zip string, dataset_user_id string")
+    table, rejects = M.apply_account_changes(accounts, changes)
+    assert sorted((r.id, r.username) for r in table.collect()) == [(1, "a"), (2, "e"), (3, "f")]
+    assert sorted(r.seq for r in rejects.collect()) == [6, 7]
