@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from reelflow.llm.byte_pairs import encoder, rank_file
+from reelflow.llm.byte_pairs import rank_file, token_ids
 from reelflow.session import ship_package
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -105,7 +105,6 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequ
     path, largest = rank_file(ranks), max(capacities)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode_ordinary
         next_bin = TaskContext.get().partitionId() << 33
         pieces: list[tuple[int | None, int, int, int]] = []
 
@@ -125,7 +124,7 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequ
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                length = len(encode(text.as_py() or ""))
+                length = len(token_ids(path, text.as_py()))
                 pieces += [(doc_id, part, start, n) for part, (start, n) in enumerate(split_length(length, largest))]
                 if len(pieces) >= WINDOW_PIECES:
                     yield flush()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from reelflow.llm.byte_pairs import encoder, rank_file
+from reelflow.llm.byte_pairs import rank_file, token_ids
 from reelflow.session import ship_package
 
 ROW_LENGTH = 2048
@@ -91,7 +91,6 @@ def token_rows(docs: DataFrame, row_length: int = ROW_LENGTH, pad_id: int = PAD_
     path = rank_file(ranks)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode_ordinary
         next_row = TaskContext.get().partitionId() << 33
         pieces: list[tuple[int | None, int, np.ndarray]] = []
         held = 0
@@ -125,7 +124,7 @@ def token_rows(docs: DataFrame, row_length: int = ROW_LENGTH, pad_id: int = PAD_
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.array(encode(text.as_py() or ""), np.int32)
+                tokens = np.array(token_ids(path, text.as_py()), np.int32)
                 pieces += [(doc_id, at, tokens[at:at + row_length]) for at in range(0, len(tokens), row_length)]
                 held += len(tokens)
                 if held >= WINDOW_TOKENS:

@@ -18,7 +18,9 @@ RULES = (
     ("block", "com/de/"),
 )
 FOLLOW = 0.85
-STEPS = 12
+#: Trust and distrust spread until less than this share of a page is on the move, which is looked at every few steps.
+NEGLIGIBLE = 1e-6
+STEPS = 4
 #: A host is blocked if its distrust is over this many times its trust.
 BLOCK_RATIO = 1.0
 
@@ -49,12 +51,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
                         for verdict, rule in longest_first))
 
 
-def host_scores(seeds: DataFrame, links: DataFrame, follow: float = FOLLOW, steps: int = STEPS) -> DataFrame:
+def host_scores(seeds: DataFrame, links: DataFrame, follow: float = FOLLOW) -> DataFrame:
     """``trust`` and ``distrust`` of every host reached from ``seeds`` (``host``, ``trust``, ``distrust``).
 
     Both are personalised PageRank walks over ``links`` (``source``, ``target``,
     ``weight``): trust follows links from trusted hosts, distrust goes back
-    from blocked hosts to those that link to them.
+    from blocked hosts to those that link to them.  They go on until what is
+    left to spread is negligible.
     """
     def walk(kind: str, start: str, end: str) -> DataFrame:
         total = links.groupBy(F.col(start).alias("_from")).agg(F.sum("weight").alias("_total"))
@@ -65,15 +68,19 @@ def host_scores(seeds: DataFrame, links: DataFrame, follow: float = FOLLOW, step
     moves = walk("trust", "source", "target").union(walk("distrust", "target", "source")).checkpoint()
     first = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trust"),
                                                         F.lit("distrust"), F.col("distrust"))).alias("kind", "mass"))
-    first = first.filter("mass > 0").withColumn("mass", F.col("mass") * (1 - follow)).checkpoint()
-    mass = first
-    for _ in range(steps):
-        moved = (mass.withColumnRenamed("kind", "_kind")
-                 .join(moves, (F.col("_kind") == F.col("kind")) & (F.col("host") == F.col("at")))
-                 .select(F.col("next").alias("host"), "kind", (F.col("mass") * F.col("share")).alias("mass")))
-        mass = first.union(moved).groupBy("host", "kind").agg(F.sum("mass").alias("mass"))
+    mass = F.col("mass") * (1 - follow)
+    reached = first.filter("mass > 0").select("host", "kind", mass.alias("mass"), mass.alias("moving")).checkpoint()
+    while (reached.agg(F.sum("moving")).first()[0] or 0) > NEGLIGIBLE:
+        for _ in range(STEPS):
+            moved = (reached.select(F.col("kind").alias("_kind"), "host", "moving").filter("moving > 0")
+                     .join(moves, (F.col("_kind") == F.col("kind")) & (F.col("host") == F.col("at")))
+                     .select(F.col("next").alias("host"), "kind", (F.col("moving") * F.col("share")).alias("mass")))
+            reached = (reached.select("host", "kind", "mass", F.lit(0.0).alias("moving"))
+                       .union(moved.select("host", "kind", "mass", F.col("mass").alias("moving")))
+                       .groupBy("host", "kind").agg(F.sum("mass").alias("mass"), F.sum("moving").alias("moving")))
+        reached = reached.checkpoint()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
-    return mass.groupBy("host").agg(of("trust"), of("distrust"))
+    return reached.groupBy("host").agg(of("trust"), of("distrust"))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,

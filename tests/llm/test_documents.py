@@ -184,3 +184,14 @@ def test_pieces_match_the_library_and_decode_back(odd, empty):
     encoded = piece_codec.encode_pieces(odd)
     assert sorted(r.text for r in piece_codec.decode_pieces(encoded).collect()) == sorted(t or "" for _, t, _, _ in ODD)
     assert piece_codec.decode_pieces(piece_codec.encode_pieces(empty)).count() == 0
+
+
+def test_long_white_space_is_packed_whole(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_500_000, "c" + "\t \n" * 400_000]
+    for text in texts:
+        ids = byte_pairs.token_ids(byte_pairs.rank_file(), text)
+        assert byte_pairs.encoder(byte_pairs.rank_file()).decode(ids) == text
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], SCHEMA)
+    placed = packing.pack_documents(docs).groupBy("doc_id").sum("n_tokens").collect()
+    assert dict(map(tuple, placed)) == {i: len(byte_pairs.token_ids(byte_pairs.rank_file(), text)) for i, text in enumerate(texts)}
+    assert {d for r in token_rows.token_rows(docs).collect() for d in r.doc_ids} == {0, 1, 2}
