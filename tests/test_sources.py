@@ -95,3 +95,51 @@ def test_a_second_import_appends_its_ratings(spark, sf_small, tmp_dir):
     import_dataset(spark, sf_small, root)
     ids = sorted(r.id for r in versioned.read_current(spark, root, "star_ratings").collect())
     assert ids == list(range(1, 2 * loaded + 1))
+
+
+def made_up_drops(spark, folder, drops):
+    """A folder whose only table holds these drops: names with lists of user, film and rating ids."""
+    lines = []
+    for drop, users, films in drops:
+        lines += [(f"{drop}/users.dat", i, f"{u}::F::25::1::1".encode()) for i, u in enumerate(users, 1)]
+        lines += [(f"{drop}/movies.dat", i, f"{m}::Film {drop}::War".encode()) for i, m in enumerate(films, 1)]
+        lines += [(f"{drop}/ratings.dat", i, f"{u}::{films[0]}::4::1700000000".encode()) for i, u in enumerate(users, 1)]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{folder}/dataset_files.parquet")
+    return folder
+
+
+def test_imports_add_to_all_tables_without_rewriting(spark, tmp_dir):
+    from reelflow.plans.dataset import import_dataset
+
+    root = os.path.join(tmp_dir, "imported")
+    import_dataset(spark, made_up_drops(spark, f"{tmp_dir}/1", [("a", [1, 2], [7])]), root)
+    before = {name: versioned.current_folders(spark, root, name) for name in ("accounts", "films", "star_ratings")}
+    import_dataset(spark, made_up_drops(spark, f"{tmp_dir}/2", [("a", [2, 3], [7]), ("b", [1], [7, 8])]), root)
+    table = lambda name: versioned.read_current(spark, root, name)
+    assert sorted((r.drop, r.id) for r in table("accounts").collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    assert sorted((r.drop, r.id) for r in table("films").collect()) == [("a", 7), ("b", 7), ("b", 8)]
+    assert sorted(r.id for r in table("star_ratings").collect()) == [1, 2, 3, 4, 5]
+    for name, folders in before.items():
+        assert versioned.current_folders(spark, root, name)[:1] == folders
+
+
+def test_new_drops_leave_rows_that_are_there(spark, tmp_dir):
+    from reelflow.plans.dataset import add_data_drops
+    from reelflow.tables import SCHEMAS
+
+    folder = made_up_drops(spark, f"{tmp_dir}/d", [("b", [1, 5, 6], [7, 9]), ("a", [5], [9])])
+    stored = {"accounts": [(1, "M", 1, 1, "1", "old@x.y", "old", 1), (2, "M", 1, 1, "1", "x@x.y", "user6", 2)],
+              "films": [(7, "Edited", "War", None, None, None, 3.0)], "star_ratings": [(40, 1, 7, 5, 1)]}
+    for name, rows in stored.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    root = os.path.join(tmp_dir, "added")
+    found = {(r.drop, r.table_name, r.id): r.outcome for r in add_data_drops(spark, folder, root).collect()}
+    assert found == {("a", "users", 5): "added", ("b", "users", 1): "kept", ("b", "users", 5): "kept", ("b", "users", 6): "kept",
+                     ("a", "movies", 9): "added", ("b", "movies", 7): "kept", ("b", "movies", 9): "kept",
+                     **{(drop, "ratings", i): "added" for drop, i in (("a", 41), ("b", 42), ("b", 43), ("b", 44))}}
+    table = lambda name: versioned.read_current(spark, root, name)
+    assert sorted((r.id, r.username) for r in table("accounts").collect()) == [(1, "old"), (2, "user6"), (5, "user5")]
+    assert sorted((r.id, r.title) for r in table("films").collect()) == [(7, "Edited"), (9, "Film a")]
+    again = add_data_drops(spark, folder, root)
+    assert {r.outcome for r in again.where("table_name != 'ratings'").collect()} == {"kept"}
+    assert table("accounts").count() == 3 and table("star_ratings").count() == 9
