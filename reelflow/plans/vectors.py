@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import collaborative as C
 from reelflow.operators import events as E
-from reelflow.operators.clustering import assign_cells
 from reelflow.operators import model as M
 from reelflow.operators import recommend as R
 from reelflow.session import new_run_dir
@@ -62,9 +61,20 @@ def assign_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.vector_cells(read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "movie_factors"))
 
 
-def nearest_movies_ivf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.nearest_movies_ivf(read_table(spark, data_dir, "user_factors"),
-                                read_table(spark, data_dir, "movie_factors"))
+def nearest_movies_ivf(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
+    """Approximate nearest movies of every user through the stored index of the movie vectors.
+
+    The index under ``index_root`` is searched as it is, be it from an earlier
+    call or from ``retrain_and_publish``; only where there is none is one
+    built from the movie vectors and published.
+    """
+    root = index_root or new_run_dir(spark, "movie_index")
+    if not versioned.current_folders(spark, root, "movie_cells"):
+        indexed, centroids = R.movie_index(read_table(spark, data_dir, "movie_factors"))
+        versioned.publish(root, {"movie_cells": indexed, "movie_centroids": centroids}, split_by={"movie_cells": "cell"})
+    cells = versioned.read_current(spark, root, "movie_cells", "movie_id bigint, embedding array<float>, cell int")
+    return R.search_movie_index(read_table(spark, data_dir, "user_factors"), cells,
+                                versioned.read_current(spark, root, "movie_centroids"))
 
 
 def hydrate_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +147,9 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, table_root: str | No
     try:
         users = vectors.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), "embedding")
         movies = vectors.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), "embedding")
-        cells = assign_cells(movies.withColumnRenamed("movie_id", "id"))
-        versioned.publish(root, {"user_factors": users, "movie_factors": movies, "movie_cells": cells})
+        indexed, centroids = R.movie_index(movies)
+        versioned.publish(root, {"user_factors": users, "movie_factors": movies, "movie_cells": indexed,
+                                 "movie_centroids": centroids}, split_by={"movie_cells": "cell"})
     finally:
         vectors.unpersist()
     return _read_published(spark, root)

@@ -11,6 +11,8 @@ from reelflow.operators import recommend as R
 from reelflow.operators.clustering import assign_cells
 from reelflow.operators.events import training_ratings
 from reelflow.operators.knn import blocked_top_k
+from reelflow.plans import vectors
+from reelflow.sources import versioned
 from reelflow.tables import read_table
 
 
@@ -207,3 +209,26 @@ def test_training_generalizes_on_low_rank_ratings(spark):
     mean = train.agg(F.avg("rating")).first()[0]
     baseline = test.agg(F.avg((F.col("rating") - F.lit(mean)) ** 2)).first()[0]
     assert mse < 0.8 * baseline
+
+
+def test_a_stored_index_is_searched_without_refitting(spark, sf_medium, tmp_dir, monkeypatch):
+    root = f"{tmp_dir}/index"
+    first = vectors.nearest_movies_ivf(spark, sf_medium, root).collect()
+
+    def refit(*_):
+        raise AssertionError("the cells are fitted again")
+
+    monkeypatch.setattr(R, "fit_cells", refit)
+    again = vectors.nearest_movies_ivf(spark, sf_medium, root)
+    assert sorted(again.collect()) == sorted(first)
+    one_user = read_table(spark, sf_medium, "user_factors").limit(1)
+    cells, centroids = (versioned.read_current(spark, root, name) for name in ("movie_cells", "movie_centroids"))
+    found = R.search_movie_index(one_user, cells, centroids, nprobe=2)
+    assert found.count() and {r.cell for r in found.collect()} <= {r.cell for r in centroids.collect()}
+
+
+def test_an_empty_collection_has_an_empty_index(spark, tmp_dir):
+    from reelflow.tables import SCHEMAS
+    for name in ("user_factors", "movie_factors"):
+        spark.createDataFrame([(1, [0.0] * 32)][:name == "user_factors"], SCHEMAS[name]).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert vectors.nearest_movies_ivf(spark, tmp_dir, f"{tmp_dir}/index").count() == 0
