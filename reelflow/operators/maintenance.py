@@ -139,7 +139,7 @@ def apply_film_changes(films: DataFrame, changes: DataFrame, block: int = EDITS_
     film = lambda life: F.struct("id", life.cast("bigint").alias("life"))
     # The edits and the per-film summary below feed several branches; keep
     # them instead of recomputing their joins in each.
-    edits = lives.withColumn("target", F.when(F.col("id").isNotNull(), film(life))).drop("_life", "_block", "_n", "new_id").persist()
+    edits = lives.withColumn("target", F.when(F.col("id").isNotNull(), film(life))).drop("_life", "_block", "_n", "new_id").checkpoint()
     films = films.withColumn("target", film(F.lit(-1)))
     base = films.select("target", F.lit(True).alias("_stored"),
                         (F.col("title").isNotNull()).alias("_t0"), (F.col("genres").isNotNull()).alias("_g0"))
@@ -164,7 +164,7 @@ def apply_film_changes(films: DataFrame, changes: DataFrame, block: int = EDITS_
     g0 = F.coalesce(F.col("_g0"), F.lit(True))
     fixed_from = (F.when(t0 & g0, F.lit(-1)).when(~t0 & g0, F.col("_ft"))
                   .when(t0 & ~g0, F.col("_fg")).otherwise(F.col("_fb")))
-    lives = lives.withColumn("_from", fixed_from).persist()
+    lives = lives.withColumn("_from", fixed_from).checkpoint()
     judged = updates.drop(*[c for c in lives.columns if c != "target"]).join(lives, "target", "left")
     update_reason = (F.when(~F.col("valid"), F.col("reason"))
                      .when(F.col("target").isNull() | ~alive, F.lit("unknown_id"))
