@@ -47,9 +47,8 @@ def stream_implicit_ratings(spark: SparkSession, data_dir: str, state_dir: str |
 def stream_event_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-type and overall event counts with exact distinct users and movies."""
     state = state_dir or new_run_dir(spark, "stream_event_stats")
-    run_available(S.event_counts_stream(_stream(spark, data_dir), f"{state}/counts"), f"{state}/checkpoint-counts")
-    run_available(S.distinct_keys_stream(_stream(spark, data_dir), f"{state}/keys"), f"{state}/checkpoint-keys")
-    return S.event_stats(spark, f"{state}/counts", f"{state}/keys")
+    run_available(S.event_stats_stream(_stream(spark, data_dir), f"{state}/tables"), f"{state}/checkpoint")
+    return S.latest_batch(spark, f"{state}/tables", "event_stats", S.EVENT_STATS)
 
 
 def stream_trending(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ replayed micro-batches neither lose nor repeat rows.
 * ``event_log_stream``        -- accepted messages to the event log, the rest
   to a rejects table.
 * ``implicit_ratings_stream`` -- click and watch messages to ratings.
-* ``event_counts_stream`` and ``distinct_keys_stream`` -- per-type totals and
-  exact distinct users and movies (``event_stats`` combines them).
+* ``event_stats_stream``      -- per-type totals and exact distinct users and
+  movies, from one read of the topic.
 * ``trending_stream``         -- the ten most-viewed catalog films.
 * ``hourly_views_stream``     -- hourly counts with a 25-hour watermark.
 * ``activity_feed_stream``    -- the five latest catalog-film events.
@@ -97,65 +97,44 @@ def _with_all_types(events: DataFrame) -> DataFrame:
     return events.withColumn("event_type", F.explode(F.array(F.col("event_type"), F.lit(None).cast("string"))))
 
 
-TYPE_COUNTS = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("events", T.LongType())])
-KEY_COUNTS = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("kind", T.StringType()),
-                           T.StructField("keys", T.LongType())])
-
-
-def _add_up(sink: BatchSink, table: str, schema: T.StructType, counts: DataFrame, batch_id: int) -> None:
-    """Write the totals after this batch: those of the previous one plus ``counts`` (the last column)."""
-    spark = counts.sparkSession
-    if sink.committed(spark, batch_id):
-        return
-    *keys, count = schema.fieldNames()
-    totals = (counts.unionByName(sink.previous(spark, table, schema, batch_id))
-              .groupBy(*keys).agg(F.sum(count).alias(count)))
-    sink.write(table, totals, batch_id)
-    sink.commit(spark, batch_id, {})
-
-
-def event_counts_stream(messages: DataFrame, root: str):
-    """Writer of event counts per type (and NULL for all types) since the stream began."""
-    sink = BatchSink(root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = _with_all_types(accepted(batch)).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-        _add_up(sink, "type_counts", TYPE_COUNTS, counts, batch_id)
-
-    return messages.writeStream.foreachBatch(handle)
+EVENT_STATS = T.StructType([
+    T.StructField("event_type", T.StringType()), T.StructField("total_events", T.LongType()),
+    T.StructField("unique_users", T.LongType()), T.StructField("unique_movies", T.LongType()),
+])
 
 
-def distinct_keys_stream(messages: DataFrame, root: str):
-    """Writer of the number of distinct (type, user) and (type, movie) keys since the stream began.
+def event_stats_stream(messages: DataFrame, root: str):
+    """Writer of events, distinct users and distinct movies per type (and NULL for all types) since the stream began.
 
-    Streaming deduplication keeps one state entry per distinct key, so the
-    state grows with users and movies, not with events.
+    One running count keeps a state entry for each type and for each user and
+    movie of a type, so the state grows with users and movies, not with events.
+    An entry also holds the times of its first and latest micro-batch: where they
+    are equal, the user or movie is new.
     """
     sink = BatchSink(root)
-    events = _with_all_types(accepted(messages))
-    keys = events.select("event_type", F.explode(F.array(
-        F.struct(F.lit("u").alias("kind"), F.col("user_id").cast("bigint").alias("key")),
-        F.struct(F.lit("m").alias("kind"), F.col("movie_id").cast("bigint").alias("key")))).alias("k")
-    ).select("event_type", "k.kind", "k.key").dropDuplicates(["event_type", "kind", "key"])
+    keys = _with_all_types(accepted(messages)).select("event_type", F.current_timestamp().alias("at"), F.explode(F.array(
+        F.struct(F.lit("event").alias("kind"), F.lit(0).cast("bigint").alias("key")),
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").cast("bigint").alias("key")),
+        F.struct(F.lit("movie").alias("kind"), F.col("movie_id").cast("bigint").alias("key")))).alias("k"))
+    seen = keys.groupBy("event_type", "k.kind", "k.key").agg(
+        F.count(F.lit(1)).alias("events"), F.min("at").alias("first"), F.max("at").alias("latest"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy("event_type", "kind").agg(F.count(F.lit(1)).alias("keys"))
-        _add_up(sink, "key_counts", KEY_COUNTS, fresh, batch_id)
-
-    return keys.writeStream.foreachBatch(handle)
-
+        spark = batch.sparkSession
+        if sink.committed(spark, batch_id):
+            return
+        new = F.col("first") == F.col("latest")
+        changed = batch.groupBy("event_type").agg(
+            F.max(F.when(F.col("kind") == "event", F.col("events"))).alias("total_events"),
+            F.count_if(new & (F.col("kind") == "user")).alias("unique_users"),
+            F.count_if(new & (F.col("kind") == "movie")).alias("unique_movies"))
+        stats = (changed.unionByName(sink.previous(spark, "event_stats", EVENT_STATS, batch_id)).groupBy("event_type")
+                 .agg(F.max("total_events").alias("total_events"), F.sum("unique_users").alias("unique_users"),
+                      F.sum("unique_movies").alias("unique_movies")))
+        sink.write("event_stats", stats, batch_id)
+        sink.commit(spark, batch_id, {})
 
-def event_stats(spark: SparkSession, counts_root: str, keys_root: str) -> DataFrame:
-    """Current statistics: ``event_type, total_events, unique_users, unique_movies``."""
-    totals = (BatchSink(counts_root).latest(spark, "type_counts", TYPE_COUNTS)
-              .select("event_type", F.col("events").alias("total_events")))
-    keys = BatchSink(keys_root).latest(spark, "key_counts", KEY_COUNTS)
-    distinct = keys.groupBy("event_type").agg(F.max(F.when(F.col("kind") == "u", F.col("keys"))).alias("unique_users"),
-                                              F.max(F.when(F.col("kind") == "m", F.col("keys"))).alias("unique_movies"))
-    joined = totals.join(distinct, totals["event_type"].eqNullSafe(distinct["event_type"]), "left")
-    return joined.select(totals["event_type"], "total_events",
-                         F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"),
-                         F.coalesce("unique_movies", F.lit(0)).cast("bigint").alias("unique_movies"))
+    return seen.writeStream.outputMode("update").foreachBatch(handle)
 
 
 TRENDING_ROWS = T.StructType([
@@ -195,11 +174,15 @@ def latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType
     return BatchSink(root).latest(spark, name, schema)
 
 
+HOUR_ROWS = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("view_count", T.LongType())])
+
+
 def hourly_views_stream(messages: DataFrame, root: str, as_of: str | Column, lateness: str = "25 hours"):
     """Writer of updated hourly counts; events at or after ``as_of`` are ignored.
 
     Hours older than the watermark (``lateness`` behind the latest event
-    time) are dropped from the state.
+    time) are dropped from the state and keep their counts. Each micro-batch
+    writes all hours, one small row each, so reports read a single batch.
     """
     sink = BatchSink(root)
     events = accepted(messages).where(F.col("event_timestamp") < as_timestamp(as_of))
@@ -212,27 +195,19 @@ def hourly_views_stream(messages: DataFrame, root: str, as_of: str | Column, lat
         spark = batch.sparkSession
         if sink.committed(spark, batch_id):
             return
-        batch = batch.persist()
-        try:
-            n = batch.count()
-            if n == 0:
-                return
-            sink.write("hourly", batch, batch_id)
-            sink.commit(spark, batch_id, {"hours": n})
-        finally:
-            batch.unpersist()
+        hours = (batch.unionByName(sink.previous(spark, "hourly", HOUR_ROWS, batch_id))
+                 .groupBy("hour").agg(F.max("view_count").alias("view_count")))
+        sink.write("hourly", hours, batch_id)
+        sink.commit(spark, batch_id, {})
 
     return hourly.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def hourly_views(spark: SparkSession, root: str, as_of: str | Column, hours: int = 24) -> DataFrame:
     """Hourly counts in ``[as_of - hours, as_of)`` from the stream's output."""
-    rows = BatchSink(root).read(spark, "hourly", T.StructType([
-        T.StructField("hour", T.TimestampType()), T.StructField("view_count", T.LongType())]))
     end = as_timestamp(as_of)
     start = end - F.make_dt_interval(F.lit(0), F.lit(hours))
-    return (rows.where((F.col("hour") >= start) & (F.col("hour") < end))
-            .groupBy("hour").agg(F.max("view_count").alias("view_count")))
+    return latest_batch(spark, root, "hourly", HOUR_ROWS).where((F.col("hour") >= start) & (F.col("hour") < end))
 
 
 FEED_ROWS = T.StructType([

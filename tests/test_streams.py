@@ -166,9 +166,8 @@ def test_new_checkpoint_adds_to_existing_output(spark, tmp_dir):
 def test_statistics_add_up_over_batches(spark, sf_small, tmp_dir):
     topic = os.path.join(tmp_dir, "topic")
     _write_topic_files(spark, read_table(spark, sf_small, "event_messages"), topic, 4)
-    for writer, name in [(S.event_counts_stream, "counts"), (S.distinct_keys_stream, "keys")]:
-        run_available(writer(read_topic_stream(spark, topic + "/*", max_files_per_trigger=1), f"{tmp_dir}/{name}"),
-                      f"{tmp_dir}/checkpoint-{name}")
-    got = S.event_stats(spark, f"{tmp_dir}/counts", f"{tmp_dir}/keys").collect()
+    run_available(S.event_stats_stream(read_topic_stream(spark, topic + "/*", max_files_per_trigger=1), f"{tmp_dir}/tables"),
+                  f"{tmp_dir}/checkpoint")
+    got = S.latest_batch(spark, f"{tmp_dir}/tables", "event_stats", S.EVENT_STATS).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(
         map(tuple, P.stream_event_stats(spark, sf_small).collect()), key=repr)
