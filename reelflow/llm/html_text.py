@@ -15,11 +15,14 @@ from reelflow.session import ship_package
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run within a line of text; all others begin and end a block.
-INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big br button cite code data datalist del dfn em font i iframe img input
+    ins kbd label mark math noscript object picture q rp rt ruby s samp script select small span strike strong sub sup
+    svg template textarea time tt u var wbr""".split())
 #: Elements that never hold the text of an article.
-ASIDE = frozenset("""aside button datalist dialog footer form head iframe input menu nav noscript object option script
+ASIDE = frozenset("""aside button datalist dialog footer head iframe input menu nav noscript object option script
     select style svg template textarea title""".split())
+#: Elements that a page's head may hold; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Words in a class, id or role that mark other parts of a page.
 ASIDE_WORDS = re.compile(r"""(?<![a-z])(ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|
     comment|comments|complementary|consent|contentinfo|cookie|cookies|disqus|footer|masthead|menu|nav|navbar|navigation|
@@ -44,8 +47,13 @@ class _Page(HTMLParser):
         self.lines: list[list[tuple[int, str]]] = []
         self.line: list[tuple[int, str]] = []
 
+    def end_head(self) -> None:
+        if self.tags[self.open[-1]] == "head":
+            self.open.pop()
+
     def end_block(self) -> None:
-        if self.line:
+        # An element that is set aside within a sentence, such as a drawing, doesn't end it.
+        if self.line and not self.aside[self.open[-1]]:
             self.lines.append(self.line)
             self.line = []
 
@@ -59,9 +67,11 @@ class _Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
-            self.close_to({"p"}, {"td", "th", "table", "button", "object", "article", "section", "div"})
+            self.close_to({"p"}, {"td", "th", "table", "button", "object", "svg", "article", "section", "div"})
             if tag in IMPLIED_END:
                 self.close_to(*IMPLIED_END[tag])
         elif tag == "br":
@@ -76,7 +86,8 @@ class _Page(HTMLParser):
         self.own_chars.append(0)
         self.in_link.append(self.in_link[parent] or tag == "a")
         self.aside.append(aside)
-        self.marks.append(marks if marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks) else "")
+        marked = tag == "form" or marks and tag not in ("html", "body") and ASIDE_WORDS.search(marks)
+        self.marks.append(marks or tag if marked else "")
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -86,6 +97,8 @@ class _Page(HTMLParser):
         self.close_to({tag}, {"td", "th", "table", "article", "body"} - {tag} if tag in INLINE or tag == "p" else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         node = self.open[-1]
         if self.aside[node]:
             return
@@ -93,12 +106,12 @@ class _Page(HTMLParser):
         self.own_chars[node] += len(data.strip())
 
     def drop_marked(self) -> None:
-        """Set aside the elements whose class, id or role says so, except those around the page's text.
+        """Set aside forms and elements whose class, id or role says so, except those around the page's text.
 
         A word never drops ``main``, the longest article, an article that is in
         no other, or what holds one of the first two.  An element with most of
         the page's text goes only if the word is its whole name and an article
-        stands elsewhere, as with long comments.
+        stands elsewhere, as with long comments. Forms within an article always go.
         """
         if not any(self.marks):
             return
@@ -120,6 +133,7 @@ class _Page(HTMLParser):
         for node in range(1, n):
             if self.marks[node] and node not in around and (self.tags[node] != "article" or in_article[node]):
                 named = any(ASIDE_WORDS.fullmatch(word) for word in self.marks[node].split())
+                named |= self.tags[node] == "form" and in_article[node]
                 self.aside[node] |= 2 * chars[node] <= chars[0] or named and bool(bodies)
             self.aside[node] |= self.aside[self.parents[node]]
             if self.aside[node]:
@@ -139,7 +153,8 @@ def main_text(html: str | None) -> str:
 
     A node's density is its characters per tag, without links on either side.
     The main text is in the node whose children have the largest sum of
-    densities, widened to the article around it.  Without an article, other
+    densities, widened to the article around it and to further articles that
+    are as dense as the sparsest node around it.  Without an article, other
     elements belong to it whole if they are as dense as the sparsest node
     around it, and so do headlines and paragraphs that stand directly beside it
     or beside an element around it.
@@ -147,6 +162,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.open = [0]
     page.end_block()
     page.drop_marked()
     n = len(page.tags)
@@ -169,12 +185,13 @@ def main_text(html: str | None) -> str:
     least = min(densities[node] for node in path)
     chosen = next((node for node in path[::-1] if page.tags[node] in ("article", "main")), chosen)
     whole, around = page.tags[chosen] in ("article", "main"), set(path)
+    further = {node for node in range(n) if whole and page.tags[node] == "article" and densities[node] >= least}
     inside = [False] * n
     for node in range(n):
         parent = page.parents[node]
         beside = not whole and node not in around and not page.in_link[node] and (
             densities[node] >= least or parent in around and page.tags[node] in BESIDE)
-        inside[node] = node == chosen or node > 0 and inside[parent] or beside
+        inside[node] = node == chosen or node in further or node > 0 and inside[parent] or beside
     return "\n".join(text for node, text in page.blocks()
                      if inside[node] or not whole and densities[node] >= least and not page.in_link[node])
 
