@@ -7,7 +7,6 @@ memory; a window leaves at most a few bins partly empty.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -32,14 +31,21 @@ def split_length(length: int, largest: int) -> Iterator[tuple[int, int]]:
         yield start, min(largest, length - start)
 
 
-def _filled(room: int, lengths: list[int], left: Counter[int]) -> int:
-    """Tokens that the largest waiting pieces would put into ``room``; ``lengths`` is descending."""
-    taken, used = 0, Counter()
-    for length in lengths:
-        if length <= room - taken and left[length] > used[length]:
-            count = min(left[length], (room - taken) // length)
-            used[length] += count
-            taken += count * length
+def _range_of(length: int) -> tuple[int, int]:
+    """The range of lengths that ``length`` is counted in; each is at most an eighth wide."""
+    shift = max(0, length.bit_length() - 4)
+    return shift, length >> shift
+
+
+def _filled(room: int, waiting: Iterable[list[int]]) -> int:
+    """Tokens that the largest waiting pieces would put into ``room``.
+
+    ``waiting`` has the number of pieces and their tokens for each range of lengths, largest first.
+    """
+    taken = 0
+    for count, tokens in waiting:
+        if count and tokens <= (room - taken) * count:
+            taken += min(count, (room - taken) * count // tokens) * tokens // count
         if taken == room:
             break
     return taken
@@ -60,12 +66,17 @@ def pack(lengths: Sequence[int], capacities: Iterable[int] = CAPACITIES,
     size_of: list[int] = []
     with_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set while a bin has exactly r tokens of room
-    left = Counter(lengths)
-    waiting = sorted(left, reverse=True)
-    probes = waiting[:: max(1, len(waiting) // 64)] + waiting[-1:]
-    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+    waiting: dict[tuple[int, int], list[int]] = {}
+    order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
+    for i in order:
+        counted = waiting.setdefault(_range_of(lengths[i]), [0, 0])
+        counted[0] += 1
+        counted[1] += lengths[i]
+    for i in order:
         length = lengths[i]
-        left[length] -= 1
+        counted = waiting[_range_of(length)]
+        counted[0] -= 1
+        counted[1] -= length
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -75,7 +86,7 @@ def pack(lengths: Sequence[int], capacities: Iterable[int] = CAPACITIES,
                 rooms ^= 1 << room
         else:
             def cost(size: int, length: int = length) -> tuple[float, int]:
-                held = length + _filled(size - length, [p for p in probes if p <= length], left)
+                held = length + _filled(size - length, waiting.values())
                 return (size + sequence_cost) / held, size
 
             room = min((s for s in sizes if s >= length), key=cost)

@@ -195,3 +195,15 @@ def test_long_white_space_is_packed_whole(spark):
     placed = packing.pack_documents(docs).groupBy("doc_id").sum("n_tokens").collect()
     assert dict(map(tuple, placed)) == {i: len(byte_pairs.token_ids(byte_pairs.rank_file(), text)) for i, text in enumerate(texts)}
     assert {d for r in token_rows.token_rows(docs).collect() for d in r.doc_ids} == {0, 1, 2}
+
+
+def test_waiting_pieces_are_all_counted():
+    lengths = [random.Random(i).randint(1, 5000) for i in range(2000)]
+    assert all(packing._range_of(a) <= packing._range_of(a + 1) for a in range(1, 9000))
+    ranges = {}
+    for length in sorted(lengths, reverse=True):
+        counted = ranges.setdefault(packing._range_of(length), [0, 0])
+        counted[0] += 1
+        counted[1] += length
+    assert packing._filled(sum(lengths), ranges.values()) == sum(lengths)
+    assert 0.9 * 8192 < packing._filled(8192, ranges.values()) <= 8192
