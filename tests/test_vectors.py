@@ -232,3 +232,15 @@ def test_an_empty_collection_has_an_empty_index(spark, tmp_dir):
     for name in ("user_factors", "movie_factors"):
         spark.createDataFrame([(1, [0.0] * 32)][:name == "user_factors"], SCHEMAS[name]).write.parquet(f"{tmp_dir}/{name}.parquet")
     assert vectors.nearest_movies_ivf(spark, tmp_dir, f"{tmp_dir}/index").count() == 0
+
+
+def test_search_scores_few_items_exactly(monkeypatch):
+    from reelflow.operators import knn
+    rng = np.random.default_rng(3)
+    queries, items = (rng.standard_normal((n, 32)).astype(np.float32).astype(np.float64) for n in (50, 6400))
+    scored, exact = [], knn._exact
+    monkeypatch.setattr(knn, "_exact", lambda q, i, rows, cols, metric: scored.append(len(rows)) or exact(q, i, rows, cols, metric))
+    _, found, _ = knn.block_top_k(np.arange(50), queries, np.arange(6400), items, 20, "l2", tile=64)
+    plain = np.argsort(knn.score_block(queries, items, "l2"), axis=1, kind="stable")[:, :20]
+    assert np.array_equal(found.reshape(50, 20), plain)
+    assert sum(scored) < 50 * 20 * 100 / 5  # a fifth of 20 items for each query and tile
