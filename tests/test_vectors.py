@@ -244,3 +244,12 @@ def test_search_scores_few_items_exactly(monkeypatch):
     plain = np.argsort(knn.score_block(queries, items, "l2"), axis=1, kind="stable")[:, :20]
     assert np.array_equal(found.reshape(50, 20), plain)
     assert sum(scored) < 50 * 20 * 100 / 5  # a fifth of 20 items for each query and tile
+
+
+def test_nearest_cells_equal_exact_distances():
+    from reelflow.operators.clustering import nearest_cells
+    from reelflow.operators.knn import score_block
+    rng = np.random.default_rng(4)
+    points, centroids = rng.standard_normal((2000, 32)), rng.standard_normal((128, 32))
+    centroids[9] = points[0] = centroids[4]  # a tie
+    assert np.array_equal(nearest_cells(points, centroids), np.argmin(score_block(points, centroids, "l2"), axis=1))
