@@ -253,3 +253,13 @@ def test_nearest_cells_equal_exact_distances():
     points, centroids = rng.standard_normal((2000, 32)), rng.standard_normal((128, 32))
     centroids[9] = points[0] = centroids[4]  # a tie
     assert np.array_equal(nearest_cells(points, centroids), np.argmin(score_block(points, centroids, "l2"), axis=1))
+
+
+def test_equal_items_do_not_pile_up(monkeypatch):
+    from reelflow.operators import knn
+    scored, exact = [], knn._exact
+    monkeypatch.setattr(knn, "MOST_WAITING", 10_000)
+    monkeypatch.setattr(knn, "_exact", lambda q, i, rows, cols, metric: scored.append(len(rows)) or exact(q, i, rows, cols, metric))
+    _, found, _ = knn.block_top_k(np.arange(50), np.ones((50, 4)), np.arange(6400)[::-1], np.ones((6400, 4)), 20, "l2", tile=64)
+    assert np.array_equal(found.reshape(50, 20), np.tile(np.arange(20), (50, 1)))  # ties go to the lower ids
+    assert max(scored) <= 10_000 + 50 * 64
