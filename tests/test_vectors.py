@@ -263,3 +263,10 @@ def test_equal_items_do_not_pile_up(monkeypatch):
     _, found, _ = knn.block_top_k(np.arange(50), np.ones((50, 4)), np.arange(6400)[::-1], np.ones((6400, 4)), 20, "l2", tile=64)
     assert np.array_equal(found.reshape(50, 20), np.tile(np.arange(20), (50, 1)))  # ties go to the lower ids
     assert max(scored) <= 10_000 + 50 * 64
+
+
+def test_compared_lists_are_kept_by_ids_alone(spark, sf_small, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(vectors.C, "click_through", lambda lists, *_: seen.update(lists))
+    vectors.compare_recommenders(spark, sf_small)
+    assert {name: rows.columns for name, rows in seen.items()} == {name: ["user_id", "movie_id"] for name in ("vector", "collaborative")}
