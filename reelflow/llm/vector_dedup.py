@@ -1,14 +1,16 @@
 """Near-duplicate vectors by sorted projection passes.
 
-In each pass, the vectors of a label are ordered by the bits of random
-projections around the label's mean, and each is compared with its neighbours in that order.  Links
-that hold are united over all passes.  Each component is then compared within
-itself, which counts every vector's links exactly.
+In each pass, the vectors of a label are sorted by the bits of random
+projections around the label's mean, and those that agree on the leading bits
+are compared with each other.  Links that hold are united over all passes.
+Each component is then compared within itself, which counts every vector's
+links exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -19,36 +21,44 @@ from pyspark.sql import functions as F
 from reelflow.llm.components import connected_components
 from reelflow.llm.runs import Forest, block_pairs, sorted_runs
 from reelflow.llm.vectors import is_usable, matrix, width_of
-from reelflow.session import ship_package, work_root
+from reelflow.session import ship_package, shuffles_dropped, work_root
 
 THRESHOLD = 0.93
-#: A vector meets at least this many neighbours on either side in each pass.
-WINDOW_ROWS = 256
+#: The leading bits of a pass cut a label that is spread evenly into runs of at most this many vectors.
+RUN_ROWS = 256
 #: Share of pairs at the very threshold that all passes together may miss; closer pairs are missed far less.
-MISS_RATE = 1e-4
-HASH_BITS = 62
+MISS_RATE = 1e-6
+#: Where a label would need more passes, it is cut by fewer bits, into longer runs.
+MOST_PASSES = 96
+#: Passes whose copies of the vectors are on disk at the same time.
+PASSES_AT_ONCE = 8
 BLOCK_ROWS = 2_048
+COMPARED_AT_ONCE = 256
+
+
+def _plan(rows: int, threshold: float, miss_rate: float, common: float) -> tuple[int, int]:
+    """Passes for a label, and the leading bits that vectors must share to be compared in one."""
+    apart = (threshold - common) / (1 - common) if common < threshold else -1.0
+    for bits in range(ceil(log2(max(rows / RUN_ROWS, 1))), 0, -1):
+        agree = (1 - acos(apart) / pi) ** bits
+        if agree > 1e-9 and (passes := ceil(log(miss_rate) / log(1 - agree))) <= MOST_PASSES:
+            return passes, bits
+    return 1, 0
 
 
 def passes_needed(rows: int, threshold: float = THRESHOLD, miss_rate: float = MISS_RATE, common: float = 0.0) -> int:
-    """Passes after which a pair at the threshold has stood in one window with the wanted certainty.
+    """Passes after which a pair at the threshold has stood in one run with the wanted certainty.
 
-    Two vectors meet if they agree on the first bits, as many as cut ``rows``
-    down to a window.  ``common`` is the squared length of the label's mean;
-    without that shared part, a pair at the threshold lies further apart.
-    One pass is enough where a window holds all rows.  The result is 0 where so
-    many passes are needed that comparing all pairs takes less work.
+    ``common`` is the squared length of the label's mean; without that shared
+    part, a pair at the threshold lies further apart.  Pairs in a group that
+    lies nearer to the mean than the label's other vectors are missed more
+    often.  One pass is enough where a run holds all ``rows``.
     """
-    if rows <= WINDOW_ROWS:
-        return 1
-    apart = (threshold - common) / (1 - common) if common < threshold else -1.0
-    agree = (1 - acos(apart) / pi) ** max(0.0, log2(max(rows, 1) / WINDOW_ROWS))
-    passes = 2 if agree > 0.99 else max(2, ceil(log(miss_rate) / log(1 - agree))) if agree > 1e-9 else rows
-    return 0 if rows <= 4 * WINDOW_ROWS * passes else passes
+    return _plan(rows, threshold, miss_rate, common)[0]
 
 
-def _label_means(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``label``, ``rows``, ``mean`` and ``passes`` of every label in ``vectors``."""
+def _label_means(vectors: DataFrame, width: int) -> DataFrame:
+    """``label``, ``rows`` and ``mean`` of every label in ``vectors``."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -59,84 +69,64 @@ def _label_means(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(map(list, sums.values()), pa.list_(pa.float64()))],
                                          names=["label", "total"])
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = matrix(batch.column(1), width + 1)
-            means = totals[:, :-1] / totals[:, -1:]
-            passes = [passes_needed(int(n), threshold, common=float(m @ m)) for n, m in zip(totals[:, -1], means)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(totals[:, -1].astype(np.int64)), pa.array(list(means), pa.list_(pa.float64())),
-                 pa.array(passes, pa.int32())], names=["label", "rows", "mean", "passes"])
-
     zeros = F.array_repeat(F.lit(0.0), width + 1)
     return (vectors.select("label", "unit").mapInArrow(add, "label bigint, total array<double>")
             .groupBy("label").agg(F.collect_list("total").alias("totals"))
             .select("label", F.aggregate("totals", zeros, lambda x, y: F.zip_with(x, y, lambda a, b: a + b)).alias("total"))
-            .mapInArrow(plan, "label bigint, rows bigint, mean array<double>, passes int"))
-
-
-def _links_within_labels(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links that connect all vectors of a label within ``threshold``; ``rows`` is the label's number of vectors."""
-    keys = ["label", "_i", "_j"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in sorted_runs(batches, keys):
-            ids, units = rows.column("id").to_numpy(), matrix(rows.column("unit"), width)
-            forest = Forest(len(ids))
-            for start, end in zip(starts[:-1], starts[1:]):
-                for at in range(start, end, WINDOW_ROWS):
-                    a, b = np.nonzero(units[at:min(at + WINDOW_ROWS, end)] @ units[at:end].T >= threshold)
-                    forest.link(a + at, b + at)
-            a, b = forest.links()
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
-
-    return (block_pairs(vectors.select("id", "label", "unit", "rows"), F.col("rows"), F.xxhash64("id"), BLOCK_ROWS)
-            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint"))
+            .select("label", F.element_at("total", -1).cast("bigint").alias("rows"),
+                    F.transform(F.slice("total", 1, width), lambda x: x / F.element_at("total", -1)).alias("mean")))
 
 
-def _neighbour_links(vectors: DataFrame, width: int, threshold: float, seed: int) -> DataFrame:
-    """Links that connect the neighbours within ``threshold`` in the order of each pass.
+def _with_runs(vectors: DataFrame, width: int, threshold: float, seed: int) -> DataFrame:
+    """``id``, ``label``, ``unit`` and ``runs``: for each pass, the leading bits of the vector as a number.
 
-    Tasks share the vectors by ``border``, which never divides a label that has a single pass.
+    The vectors are packed into bytes, which are much faster to copy and sort than arrays.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(HASH_BITS, dtype=np.int64)[::-1]
         for batch in batches:
-            centred = matrix(batch.column(2), width) - matrix(batch.column(3), width)
-            passes = batch.column(4).to_numpy()
-            for number in range(passes.max(initial=0)):
-                due = np.flatnonzero(passes > number)
-                rows = batch.take(pa.array(due))
-                planes = np.random.default_rng([seed, number]).standard_normal((width, HASH_BITS))
-                hashes = (centred[due] @ planes > 0) @ weights
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(due), number, np.int32)), rows.column(1),
-                     pa.array(hashes), pa.array(np.where(passes[due] > 1, hashes, 0)), rows.column(0), rows.column(2)],
-                    names=["pass", "label", "hash", "border", "id", "unit"])
+            units, means = matrix(batch.column(2), width), matrix(batch.column(4), width)
+            sizes = np.column_stack([batch.column(3).to_numpy(), np.einsum("ij,ij->i", means, means)])
+            plans, of = np.unique(sizes, axis=0, return_inverse=True)
+            passes, bits = np.array([_plan(int(n), threshold, MISS_RATE, c) for n, c in plans], int).reshape(-1, 2)[of].T
+            runs = np.zeros((len(units), passes.max(initial=0)), np.int64)
+            for number in range(runs.shape[1] if bits.any() else 0):
+                planes = np.random.default_rng([seed, number]).standard_normal((width, bits.max()))
+                sides = (units - means) @ planes > 0
+                runs[:, number] = (sides & (np.arange(bits.max()) < bits[:, None])) @ (1 << np.arange(bits.max()))
+            due = np.arange(runs.shape[1]) < passes[:, None]
+            ends = np.concatenate([[0], np.cumsum(passes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([unit.tobytes() for unit in units], pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs[due]))],
+                names=["id", "label", "unit", "runs"])
+
+    return (vectors.join(_label_means(vectors, width).checkpoint(), "label").select("id", "label", "unit", "rows", "mean")
+            .mapInArrow(hashed, "id bigint, label bigint, unit binary, runs array<bigint>"))
+
+
+def _links_in_runs(vectors: DataFrame, width: int, threshold: float, first: int) -> DataFrame:
+    """Links that connect the vectors within ``threshold`` in each run of the passes from number ``first`` on."""
+    run = ["label", "pass", "run"]
+    keys = [*run, "_i", "_j"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: pa.Table | None = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if tail is None else pa.concat_tables([tail, rows])
-            tail = rows.slice(max(0, len(rows) - WINDOW_ROWS))
-            ids, units = rows.column("id").to_numpy(), matrix(rows.column("unit"), width)
-            number, label = rows.column("pass").to_numpy(), rows.column("label").to_numpy()
+        for rows, starts in sorted_runs(batches, keys):
+            ids = rows.column("id").to_numpy()
+            units = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(len(ids), width)
             distinct, node = np.unique(ids, return_inverse=True)
             forest = Forest(len(distinct))
-            for at in range(0, len(ids), WINDOW_ROWS):
-                here, there = slice(at, at + WINDOW_ROWS), slice(at, at + 2 * WINDOW_ROWS)
-                near = units[here] @ units[there].T >= threshold
-                near &= (number[here, None] == number[there]) & (label[here, None] == label[there])
-                a, b = np.nonzero(near)
-                forest.link(node[a + at], node[b + at])
+            for start, end in zip(starts[:-1], starts[1:]):
+                for at in range(start, end, COMPARED_AT_ONCE):
+                    a, b = np.nonzero(units[at:min(at + COMPARED_AT_ONCE, end)] @ units[at:end].T >= threshold)
+                    forest.link(node[a + at], node[b + at])
             a, b = forest.links()
             yield pa.RecordBatch.from_arrays([pa.array(distinct[a]), pa.array(distinct[b])], names=["a", "b"])
 
-    return (vectors.select("id", "label", "unit", "mean", "passes")
-            .mapInArrow(hashed, "pass int, label bigint, hash bigint, border bigint, id bigint, unit array<double>")
-            .repartitionByRange("pass", "label", "border").sortWithinPartitions("pass", "label", "hash")
-            .mapInArrow(compare, "a bigint, b bigint"))
+    due = F.slice("runs", first + 1, PASSES_AT_ONCE)
+    long = (vectors.select("label", F.posexplode(due).alias("pass", "run")).groupBy(*run).agg(F.count("run").alias("_size"))
+            .filter(F.col("_size") > BLOCK_ROWS))
+    placed = vectors.select("id", "label", "unit", F.posexplode(due).alias("pass", "run")).join(F.broadcast(long), run, "left")
+    return (block_pairs(placed, F.coalesce("_size", F.lit(1)), F.xxhash64("id"), BLOCK_ROWS).drop("_size", "_block")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _links_in_components(members: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -192,9 +182,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, see
                 .select("k1", "k2", "id", "copies", "label", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit"))
                 .checkpoint())
     width = width_of(distinct, "unit")
-    planned = distinct.join(_label_means(distinct, width, threshold).checkpoint(), "label")
-    links = _neighbour_links(planned.filter("passes > 0"), width, threshold, seed).union(
-        _links_within_labels(planned.filter("passes = 0"), width, threshold))
+    sorted_by = _with_runs(distinct, width, threshold, seed).checkpoint()
+    passes = sorted_by.agg(F.max(F.size("runs"))).first()[0] or 1
+    with shuffles_dropped(vectors.sparkSession):
+        links = reduce(DataFrame.union, [_links_in_runs(sorted_by, width, threshold, first).checkpoint()
+                                         for first in range(0, passes, PASSES_AT_ONCE)])
     groups = connected_components(links)
     members = distinct.join(groups, distinct.id == groups.node).select("id", "copies", "unit", "component")
     counted = _links_in_components(members, width, threshold)

@@ -131,6 +131,12 @@ def test_links_among_vectors_that_lie_close_together(spark, length):
     assert vector_dedup.passes_needed(200_000, common=0.7) > vector_dedup.passes_needed(200_000) > 0
 
 
+def test_every_label_goes_through_the_sorted_passes():
+    sizes = [1, 100, 300, 1_000, 5_000, 20_000, 1_000_000]
+    passes = [vector_dedup.passes_needed(rows) for rows in sizes]
+    assert passes[0] == 1 and passes == sorted(passes) and passes[2] > 1
+
+
 PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Site</header>
 <div class="menu"><a href="/">Home</a></div><div class="post"><h2>Title &amp; more</h2>
 <p>Some   long text that\ngoes on, with a <a href="x">link</a> in it.<p>Another<br>paragraph, <b>bold.</p></div>
